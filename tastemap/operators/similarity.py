@@ -77,19 +77,27 @@ def _prefix_tokens(inter: DataFrame, sizes: DataFrame, measure: str, threshold)
     return whole.select(*cols).unionByName(part.select(*cols))
 
 
-def exact_similar_pairs(inter: DataFrame, measure: str = "jaccard", threshold=0.5) -> DataFrame:
+def exact_similar_pairs(
+    inter: DataFrame, measure: str = "jaccard", threshold=0.5, touching: DataFrame | None = None
+) -> DataFrame:
     """All pairs (item_a < item_b) reaching ``threshold`` on ``measure``, exactly.
 
-    Columns: item_a, item_b, shared, n_a, n_b, similarity.
+    Columns: item_a, item_b, shared, n_a, n_b, similarity.  With ``touching`` (a table
+    of item_id), only pairs with at least one product in it are produced.
     """
     sizes = item_sizes(inter)
     prefix = _prefix_tokens(inter, sizes, measure, threshold)
-    cand = pairs_within_groups(
-        prefix,
-        ["user_id"],
-        carry=["n"],
-        condition=lambda a, b: th.sizes_compatible(measure, a("n"), b("n"), threshold),
-    )
+    carry = ["n"]
+
+    def condition(a, b):
+        ok = th.sizes_compatible(measure, a("n"), b("n"), threshold)
+        return ok & (a("hot") | b("hot")) if touching is not None else ok
+
+    if touching is not None:
+        flags = touching.select("item_id").distinct().withColumn("hot", F.lit(True))
+        prefix = prefix.join(flags, "item_id", "left").fillna(False, ["hot"])
+        carry = ["n", "hot"]
+    cand = pairs_within_groups(prefix, ["user_id"], carry=carry, condition=condition)
     cand = cand.select("item_a", "item_b", F.col("n_a"), F.col("n_b")).distinct()
     return verified(count_shared(cand, inter), measure, threshold)
 

@@ -28,6 +28,11 @@ LINE_COLUMNS = ["file_name", "line_no", "value"]
 FIELD_RULES = {"train": 4, "test": 3}
 
 
+def is_kind(kind: str):
+    """Predicate on ``file_name``: the line belongs to a file of ``kind``."""
+    return tx.file_kind(F.col("file_name")) == kind
+
+
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Lines with one trailing carriage return removed and the file kind attached."""
     return lines.select(
