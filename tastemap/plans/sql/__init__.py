@@ -10,10 +10,20 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Streaming jobs whose final state equals a batch query's result.
+SAME_RESULT = {
+    "stream_interactions": "interactions",
+    "stream_similar_items_jaccard": "exact_similar_pairs_jaccard",
+    "stream_ingest_rating_files": "ingest_rating_files",
+}
+
+
 def reference_sql() -> dict[str, str]:
     """{query name: SQL text} for every query with a reference statement."""
     out = {}
     for entry in sorted(resources.files(__name__).iterdir(), key=lambda e: e.name):
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text()
+    for name, same in SAME_RESULT.items():
+        out[name] = out[same]
     return out
