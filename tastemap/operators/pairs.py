@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastemap.session import cut_lineage
+
 DEFAULT_BLOCK_SIZE = 2048
 
 
@@ -31,8 +33,12 @@ def pairs_within_groups(
     those copies (for example a size filter) that Spark evaluates inside the join.
     The result has ``group_cols``, item_a, item_b and the carried columns; a pair that
     shares several groups appears once per group.
+
+    The member table is read four times (group sizes, block assignment and both join
+    sides), so it is checkpointed first: it is computed once and survives executor loss.
     """
     carry = list(carry or [])
+    members = cut_lineage(members.select(*group_cols, item_col, *carry))
     sizes = (
         members.groupBy(*group_cols)
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -92,7 +98,7 @@ def shared_raters(pairs: DataFrame, inter: DataFrame, sizes: DataFrame | None =
     return _count_shared(p, inter)
 
 
-def _count_shared(p: DataFrame, inter: DataFrame) -> DataFrame:
+def _count_shared(p: DataFrame, inter: DataFrame, keep_zero: bool = True) -> DataFrame:
     small_is_a = F.col("n_a") <= F.col("n_b")
     probe = p.select(
         "item_a",
@@ -106,8 +112,10 @@ def _count_shared(p: DataFrame, inter: DataFrame) -> DataFrame:
     hits = expanded.join(
         inter.select(F.col("item_id").alias("_other"), "user_id"), ["_other", "user_id"], "left_semi"
     )
-    k = hits.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("k"))
-    return p.join(k, ["item_a", "item_b"], "left").select(
+    k = hits.groupBy("item_a", "item_b", "n_a", "n_b").agg(F.count(F.lit(1)).cast("long").alias("k"))
+    if not keep_zero:
+        return k
+    return p.join(k.drop("n_a", "n_b"), ["item_a", "item_b"], "left").select(
         "item_a", "item_b", "n_a", "n_b", F.coalesce("k", F.lit(0)).cast("long").alias("k")
     )
 
@@ -119,5 +127,9 @@ def with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def count_shared(pairs_with_sizes: DataFrame, inter: DataFrame) -> DataFrame:
-    """k for pairs that already carry n_a and n_b."""
-    return _count_shared(pairs_with_sizes, inter)
+    """k for distinct pairs that already carry n_a and n_b; pairs sharing no rater are omitted.
+
+    Only pairs with k >= 1 can reach a positive threshold, so the candidate table is
+    read once and sizes travel through the grouping key.
+    """
+    return _count_shared(pairs_with_sizes, inter, keep_zero=False)

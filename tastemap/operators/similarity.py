@@ -10,8 +10,8 @@ raters only needs its first ``n - ceil(t*n) + 1`` raters in that order (its *pre
 both prefixes (Bayardo et al., "Scaling up all pairs similarity search", 2007).  Heavy
 raters come last and rarely enter a prefix, so the inverted index on prefixes stays
 small, and candidates are also filtered by set size before verification.  Prefixes are
-found without a window over a whole product: ranks are resolved inside (product,
-rank-range) cells of bounded size.
+found without sorting a whole product's raters in one task: ranks are resolved inside
+(product, degree, hash-cell) groups.
 
 LSH join.  Products are bucketed by bands of their MinHash signature; products sharing
 a bucket become candidates.  Identical rater sets always have identical signatures, so
@@ -20,8 +20,6 @@ they are always found.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,7 +27,7 @@ from pyspark.sql.window import Window
 from tastemap.functions import thresholds as th
 from tastemap.operators import minhash
 from tastemap.operators.pairs import count_shared, pairs_within_groups, shared_raters, with_sizes
-from tastemap.operators.sets import dense_index, item_sizes, user_degrees
+from tastemap.operators.sets import item_sizes, user_degrees
 
 PAIR_COLUMNS = ["item_a", "item_b", "shared", "n_a", "n_b", "similarity"]
 
@@ -46,32 +44,44 @@ def verified(scored: DataFrame, measure: str, threshold) -> DataFrame:
     )
 
 
+# Users of equal degree are spread over this many hash cells, which bounds how many of
+# one product's raters share a cell (the unit in which ranks are resolved).
+PREFIX_CELLS = 1024
+
+
 def _prefix_tokens(inter: DataFrame, sizes: DataFrame, measure: str, threshold) -> DataFrame:
-    """(item_id, user_id, n) for the raters in each product's prefix."""
+    """(item_id, user_id, n) for the raters in each product's prefix.
+
+    The global order is (degree, cell, user_id) with cell = hash(user_id) mod
+    PREFIX_CELLS: rare raters first, heavy raters last.  Per product, rater counts per
+    (degree, cell) are accumulated in order to find the cell holding the prefix end; only
+    inside that cell are raters ranked one by one.  No step sorts all raters of a product
+    in one task, and no global numbering (with its extra pass) is needed.
+    """
     degrees = user_degrees(inter)
-    order = dense_index(degrees, "user_id", "g", order_cols=["d", "user_id"]).select("user_id", "g")
-    m = order.agg(F.count(F.lit(1))).first()[0] or 1
-    width = max(1, math.isqrt(m))  # rank-range cells hold at most `width` raters of a product
     tokens = (
-        inter.join(order, "user_id")
+        inter.join(degrees, "user_id")
         .join(sizes, "item_id")
-        .withColumn("cell", F.floor(F.col("g") / F.lit(width)).cast("long"))
+        .withColumn("cell", F.pmod(F.xxhash64("user_id"), F.lit(PREFIX_CELLS)))
     )
     plen = (F.col("n") - th.min_overlap(measure, F.col("n"), threshold) + 1).alias("plen")
-    cells = tokens.groupBy("item_id", "cell").agg(F.count(F.lit(1)).alias("c"))
-    # At most m/width cells per product, so this window's groups are bounded.
-    w = Window.partitionBy("item_id").orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = tokens.groupBy("item_id", "d", "cell").agg(F.count(F.lit(1)).alias("c"))
+    # One row per (product, degree, cell) that the product's raters occupy.
+    w = Window.partitionBy("item_id").orderBy("d", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = (
         cells.join(sizes.select("item_id", plen), "item_id")
         .withColumn("cum", F.sum("c").over(w))
         .withColumn("before", F.col("cum") - F.col("c"))
         .where(F.col("before") < F.col("plen"))
-        .select("item_id", "cell", (F.col("cum") <= F.col("plen")).alias("whole"), (F.col("plen") - F.col("before")).alias("need"))
+        .select(
+            "item_id", "d", "cell",
+            (F.col("cum") <= F.col("plen")).alias("whole"),
+            (F.col("plen") - F.col("before")).alias("need"),
+        )
     )
-    picked = tokens.join(cells, ["item_id", "cell"])
+    picked = tokens.join(cells, ["item_id", "d", "cell"])
     whole = picked.where("whole")
-    # A partial cell holds at most `width` raters of the product.
-    wc = Window.partitionBy("item_id", "cell").orderBy("g")
+    wc = Window.partitionBy("item_id", "d", "cell").orderBy("user_id")
     part = picked.where(~F.col("whole")).withColumn("r", F.row_number().over(wc)).where(F.col("r") <= F.col("need"))
     cols = ["item_id", "user_id", "n"]
     return whole.select(*cols).unionByName(part.select(*cols))
