@@ -108,21 +108,30 @@ def cyclic_similar_pairs(banding: CyclicBanding, measure: str, threshold=0.5) ->
     return similarity.verified(scored, measure, threshold)
 
 
-def lsh_quality_cyclic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per measure: buckets, bucket pairs, candidates, found, exact and recall."""
-    banding = CyclicBanding(spark, tables_dir)
+def lsh_quality(spark: SparkSession, tables_dir: str, family: str = "cyclic") -> DataFrame:
+    """Per measure: buckets, bucket pairs, candidates, found, exact and recall of a banding."""
+    inter = load_interactions(spark, tables_dir)
+    banding = CyclicBanding(spark, tables_dir) if family == "cyclic" else None
+    sizes = sets.item_sizes(inter)
     rows = []
     for measure in ("jaccard", "cosine"):
-        bands = banding.bands(measure)
+        if banding is not None:
+            bands = banding.bands(measure)
+        else:
+            layout = minhash.banding_for(measure, family)
+            sigs = minhash.minhash_signatures(inter, layout.length, family)
+            bands = minhash.lsh_bands(sigs, layout.rows, layout.n_bands)
         buckets = minhash.lsh_buckets(bands).agg(
             F.count(F.lit(1)).cast("long").alias("buckets"),
             F.coalesce(F.sum("bucket_pairs"), F.lit(0)).cast("long").alias("bucket_pairs"),
         )
-        cands = minhash.candidate_pairs(bands).agg(F.count(F.lit(1)).cast("long").alias("candidates"))
-        found = cyclic_similar_pairs(banding, measure).agg(F.count(F.lit(1)).cast("long").alias("found"))
-        exact = similarity.exact_similar_pairs(banding.inter, measure).agg(F.count(F.lit(1)).cast("long").alias("exact"))
+        cand = minhash.candidate_pairs(bands)
+        n_cand = cand.agg(F.count(F.lit(1)).cast("long").alias("candidates"))
+        verified = similarity.verified(count_shared(with_sizes(cand.select("item_a", "item_b"), sizes), inter), measure, 0.5)
+        found = verified.agg(F.count(F.lit(1)).cast("long").alias("found"))
+        exact = similarity.exact_similar_pairs(inter, measure).agg(F.count(F.lit(1)).cast("long").alias("exact"))
         rows.append(
-            buckets.crossJoin(cands).crossJoin(found).crossJoin(exact).select(
+            buckets.crossJoin(n_cand).crossJoin(found).crossJoin(exact).select(
                 F.lit(measure).alias("measure"),
                 "buckets",
                 "bucket_pairs",
@@ -135,6 +144,16 @@ def lsh_quality_cyclic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows[0].unionByName(rows[1])
 
 
+def lsh_quality_cyclic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and recall of the legacy banding (10 bands plus a single-value band)."""
+    return lsh_quality(spark, tables_dir, "cyclic")
+
+
+def lsh_quality_affine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost and recall of the default affine banding (24 x 3 for Jaccard, 48 x 2 for cosine)."""
+    return lsh_quality(spark, tables_dir, "affine")
+
+
 # ---------------------------------------------------------------- full similarity jobs
 
 
