@@ -111,8 +111,8 @@ def run_als_evaluation(
     """
     run = Run(spark, job, out_dir)
     prepared = als.prepare(train)
-    factors = als.fit(prepared, settings)
-    factor_table = run.materialise(factors.as_table(), "factors")
+    factor_table = run.materialise(als.fit(prepared, settings).as_table(), "factors")
+    factors = als.FittedFactors.from_table(factor_table)
     predictions = run.materialise(als.predict(factors, evaluate.prediction_requests(test)), "predictions_table")
     sinks.write_predictions(predictions, run.path("predictions"))
     report = run.report(evaluate.evaluation_report(test, predictions, "n_cold"), "report")
