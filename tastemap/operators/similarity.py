@@ -11,7 +11,7 @@ both prefixes (Bayardo et al., "Scaling up all pairs similarity search", 2007).
 raters come last and rarely enter a prefix, so the inverted index on prefixes stays
 small, and candidates are also filtered by set size before verification.  Prefixes are
 found without sorting a whole product's raters in one task: ranks are resolved inside
-(product, degree, hash-cell) groups.
+(product, degree class, hash cell) groups.
 
 LSH join.  Products are bucketed by bands of their MinHash signature; products sharing
 a bucket become candidates.  Identical rater sets always have identical signatures, so
@@ -44,44 +44,44 @@ def verified(scored: DataFrame, measure: str, threshold) -> DataFrame:
     )
 
 
-# Users of equal degree are spread over this many hash cells, which bounds how many of
-# one product's raters share a cell (the unit in which ranks are resolved).
-PREFIX_CELLS = 1024
+# Raters are grouped by degree class (floor(log2(degree))) and spread over this many hash
+# cells within a class.  A product then occupies at most 64 * PREFIX_CELLS cells, whatever
+# its size, and ranks are only resolved one by one inside a single cell.
+PREFIX_CELLS = 4096
 
 
 def _prefix_tokens(inter: DataFrame, sizes: DataFrame, measure: str, threshold) -> DataFrame:
     """(item_id, user_id, n) for the raters in each product's prefix.
 
-    The global order is (degree, cell, user_id) with cell = hash(user_id) mod
-    PREFIX_CELLS: rare raters first, heavy raters last.  Per product, rater counts per
-    (degree, cell) are accumulated in order to find the cell holding the prefix end; only
-    inside that cell are raters ranked one by one.  No step sorts all raters of a product
-    in one task, and no global numbering (with its extra pass) is needed.
+    The global order is (degree class, hash cell, user_id): rare raters first, heavy
+    raters last.  Per product, rater counts per (class, cell) are accumulated in that
+    order to find the cell holding the prefix end; only inside that cell are raters
+    ranked one by one.  No step sorts all raters of a product in one task, and no global
+    numbering pass is needed.
     """
-    degrees = user_degrees(inter)
-    tokens = (
-        inter.join(degrees, "user_id")
-        .join(sizes, "item_id")
-        .withColumn("cell", F.pmod(F.xxhash64("user_id"), F.lit(PREFIX_CELLS)))
+    degrees = user_degrees(inter).select(
+        "user_id",
+        F.floor(F.log2(F.col("d"))).cast("int").alias("dc"),
+        F.pmod(F.xxhash64("user_id"), F.lit(PREFIX_CELLS)).alias("cell"),
     )
+    tokens = inter.join(degrees, "user_id").join(sizes, "item_id")
     plen = (F.col("n") - th.min_overlap(measure, F.col("n"), threshold) + 1).alias("plen")
-    cells = tokens.groupBy("item_id", "d", "cell").agg(F.count(F.lit(1)).alias("c"))
-    # One row per (product, degree, cell) that the product's raters occupy.
-    w = Window.partitionBy("item_id").orderBy("d", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = tokens.groupBy("item_id", "dc", "cell").agg(F.count(F.lit(1)).alias("c"))
+    w = Window.partitionBy("item_id").orderBy("dc", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = (
         cells.join(sizes.select("item_id", plen), "item_id")
         .withColumn("cum", F.sum("c").over(w))
         .withColumn("before", F.col("cum") - F.col("c"))
         .where(F.col("before") < F.col("plen"))
         .select(
-            "item_id", "d", "cell",
+            "item_id", "dc", "cell",
             (F.col("cum") <= F.col("plen")).alias("whole"),
             (F.col("plen") - F.col("before")).alias("need"),
         )
     )
-    picked = tokens.join(cells, ["item_id", "d", "cell"])
+    picked = tokens.join(cells, ["item_id", "dc", "cell"])
     whole = picked.where("whole")
-    wc = Window.partitionBy("item_id", "d", "cell").orderBy("user_id")
+    wc = Window.partitionBy("item_id", "dc", "cell").orderBy("user_id")
     part = picked.where(~F.col("whole")).withColumn("r", F.row_number().over(wc)).where(F.col("r") <= F.col("need"))
     cols = ["item_id", "user_id", "n"]
     return whole.select(*cols).unionByName(part.select(*cols))
