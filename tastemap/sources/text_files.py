@@ -28,6 +28,24 @@ LINE_COLUMNS = ["file_name", "line_no", "value"]
 FIELD_RULES = {"train": 4, "test": 3}
 
 
+def read_delivered_files(spark, paths) -> DataFrame:
+    """Line table (file_name, line_no, value) of delivered text files.
+
+    Each file is read whole by one task (``wholetext``) so that line numbers are exact;
+    the lines are then exploded and spread by the following shuffles.  A final line
+    ending does not create an extra empty line, and carriage returns are kept for
+    ``clean_lines`` to handle exactly as in a landed line table.
+    """
+    if isinstance(paths, str):
+        paths = [paths]
+    files = spark.read.text(list(paths), wholetext=True)
+    body = F.regexp_replace(F.col("value"), "\n$", "")
+    return files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"),
+    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+
+
 def is_kind(kind: str):
     """Predicate on ``file_name``: the line belongs to a file of ``kind``."""
     return tx.file_kind(F.col("file_name")) == kind

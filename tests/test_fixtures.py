@@ -207,3 +207,22 @@ def test_dense_index_is_consecutive(spark):
 def test_no_python_udfs_in_plans(rater_sets):
     plan = similarity.exact_similar_pairs(rater_sets, "jaccard")._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_delivered_files_round_trip(spark, tmp_path):
+    # Made-up delivered files: a header, a CR line ending and a header repeated mid-file.
+    (tmp_path / "train_x.csv").write_bytes(b"user,item,rating,time\n1,2,3.0,9\r\nuser,item,rating,time\n4,5,1.0,9\n")
+    (tmp_path / "truth_x.csv").write_bytes(b"5,3\n3,5,0.5")
+    lines = text_files.read_delivered_files(spark, str(tmp_path))
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.value) for r in lines.collect())
+    assert got == [
+        ("train_x.csv", 1, "user,item,rating,time"),
+        ("train_x.csv", 2, "1,2,3.0,9\r"),
+        ("train_x.csv", 3, "user,item,rating,time"),
+        ("train_x.csv", 4, "4,5,1.0,9"),
+        ("truth_x.csv", 1, "5,3"),
+        ("truth_x.csv", 2, "3,5,0.5"),
+    ]
+    typed = sorted((r.user_id, r.item_id, r.rating) for r in text_files.ingest_rating_files(lines).collect())
+    assert typed == [(1, 2, 3.0), (4, 5, 1.0)]
+    assert [tuple(r) for r in text_files.ingest_truth_files(lines).collect()] == [(3, 5)]
