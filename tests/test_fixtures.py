@@ -226,3 +226,16 @@ def test_delivered_files_round_trip(spark, tmp_path):
     typed = sorted((r.user_id, r.item_id, r.rating) for r in text_files.ingest_rating_files(lines).collect())
     assert typed == [(1, 2, 3.0), (4, 5, 1.0)]
     assert [tuple(r) for r in text_files.ingest_truth_files(lines).collect()] == [(3, 5)]
+
+
+def test_recommended_settings_apply(spark):
+    from tastemap.session import RECOMMENDED_CONF, apply_recommended_conf
+
+    before = {k: spark.conf.get(k, None) for k in RECOMMENDED_CONF}
+    apply_recommended_conf(spark)
+    assert all(spark.conf.get(k) == v for k, v in RECOMMENDED_CONF.items())
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
