@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemap.functions import hashing
-from tastemap.operators.pairs import pairs_within_groups
+from tastemap.operators.pairs import DEFAULT_BLOCK_SIZE, pairs_within_groups
 from tastemap.operators.sets import dense_user_index
 
 
@@ -111,11 +111,11 @@ def lsh_buckets(bands: DataFrame) -> DataFrame:
     )
 
 
-def candidate_pairs(bands: DataFrame, condition=None, carry=None) -> DataFrame:
+def candidate_pairs(bands: DataFrame, condition=None, carry=None, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Distinct (item_a, item_b, shared_bands): pairs colliding in at least one band.
 
     Pairs are generated per bucket by the blocked self-join (a hot bucket is spread over
     many tasks), then collapsed across bands with a shuffle on the pair.
     """
-    per_band = pairs_within_groups(bands, ["band", "band_key"], carry=carry, condition=condition)
+    per_band = pairs_within_groups(bands, ["band", "band_key"], carry=carry, condition=condition, block_size=block_size)
     return per_band.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).cast("int").alias("shared_bands"))

@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from tastemap.functions import thresholds as th
 from tastemap.operators import minhash
-from tastemap.operators.pairs import count_shared, pairs_within_groups, shared_raters, with_sizes
+from tastemap.operators.pairs import DEFAULT_BLOCK_SIZE, count_shared, pairs_within_groups, shared_raters, with_sizes
 from tastemap.operators.sets import item_sizes, user_degrees
 
 PAIR_COLUMNS = ["item_a", "item_b", "shared", "n_a", "n_b", "similarity"]
@@ -88,7 +88,11 @@ def _prefix_tokens(inter: DataFrame, sizes: DataFrame, measure: str, threshold)
 
 
 def exact_similar_pairs(
-    inter: DataFrame, measure: str = "jaccard", threshold=0.5, touching: DataFrame | None = None
+    inter: DataFrame,
+    measure: str = "jaccard",
+    threshold=0.5,
+    touching: DataFrame | None = None,
+    block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """All pairs (item_a < item_b) reaching ``threshold`` on ``measure``, exactly.
 
@@ -107,7 +111,7 @@ def exact_similar_pairs(
         flags = touching.select("item_id").distinct().withColumn("hot", F.lit(True))
         prefix = prefix.join(flags, "item_id", "left").fillna(False, ["hot"])
         carry = ["n", "hot"]
-    cand = pairs_within_groups(prefix, ["user_id"], carry=carry, condition=condition)
+    cand = pairs_within_groups(prefix, ["user_id"], carry=carry, condition=condition, block_size=block_size)
     cand = cand.select("item_a", "item_b", F.col("n_a"), F.col("n_b")).distinct()
     return verified(count_shared(cand, inter), measure, threshold)
 
@@ -120,6 +124,7 @@ def lsh_similar_pairs(
     bands: int | None = None,
     rows: int | None = None,
     seed: int = 42,
+    block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Approximate join: MinHash LSH candidates, each verified exactly.
 
@@ -134,6 +139,7 @@ def lsh_similar_pairs(
         bands_df,
         carry=["n"],
         condition=lambda a, b: th.sizes_compatible(measure, a("n"), b("n"), threshold),
+        block_size=block_size,
     )
     cand = with_sizes(cand.select("item_a", "item_b"), sizes)
     return verified(count_shared(cand, inter), measure, threshold)

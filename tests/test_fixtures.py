@@ -239,3 +239,11 @@ def test_recommended_settings_apply(spark):
             spark.conf.unset(k)
         else:
             spark.conf.set(k, v)
+
+
+def test_tiny_blocks_do_not_change_results(spark, rater_sets):
+    for measure in ("jaccard", "cosine"):
+        base = _pairs(similarity.exact_similar_pairs(rater_sets, measure))
+        assert _pairs(similarity.exact_similar_pairs(rater_sets, measure, block_size=1)) == base
+        lsh = _pairs(similarity.lsh_similar_pairs(rater_sets, measure, family="cyclic"))
+        assert _pairs(similarity.lsh_similar_pairs(rater_sets, measure, family="cyclic", block_size=2)) == lsh
