@@ -7,6 +7,7 @@ the shuffle instead of all of its raters.  No hash table or rater array is built
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -50,7 +51,34 @@ DEFAULT_BANDING = {
 }
 
 
-def banding_for(measure: str, family: str, bands: int | None = None, rows: int | None = None) -> Banding:
+# For thresholds other than the defaults' 0.5, affine bands are derived: the worst
+# qualifying pair has Jaccard s = t (Jaccard) or s = t^2 (cosine); take the longest rows
+# per band r (fewest chance collisions) whose band count b for candidate probability
+# 1 - (1 - s^r)^b >= TARGET_PROBABILITY keeps the signature within MAX_HASHES values.
+# At t = 0.5 the rule gives 23 x 3 and 47 x 2, the defaults less one band of margin.
+TARGET_PROBABILITY = 0.95
+MAX_HASHES = 100
+
+
+def derived_banding(measure: str, threshold: float) -> Banding:
+    t = float(threshold)
+    s = t if measure == "jaccard" else t * t
+    best = None
+    for r in range(1, 9):
+        p = s**r
+        if p >= 1.0:
+            return Banding("affine", 1, r)
+        b = math.ceil(math.log(1 - TARGET_PROBABILITY) / math.log(1 - p))
+        if b * r <= MAX_HASHES:
+            best = Banding("affine", b, r)
+    return best or Banding("affine", MAX_HASHES, 1)
+
+
+def banding_for(
+    measure: str, family: str, bands: int | None = None, rows: int | None = None, threshold: float = 0.5
+) -> Banding:
+    if family == "affine" and float(threshold) != 0.5 and bands is None and rows is None:
+        return derived_banding(measure, threshold)
     base = DEFAULT_BANDING[(measure, family)]
     return Banding(family, bands or base.bands, rows or base.rows)
 

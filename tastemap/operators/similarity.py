@@ -131,7 +131,7 @@ def lsh_similar_pairs(
     Columns: item_a, item_b, shared, n_a, n_b, similarity.  Qualifying pairs that never
     share a bucket are missed; returned pairs are always correct.
     """
-    layout = minhash.banding_for(measure, family, bands, rows)
+    layout = minhash.banding_for(measure, family, bands, rows, threshold=float(th.as_fraction(threshold)))
     sizes = item_sizes(inter)
     sigs = minhash.minhash_signatures(inter, layout.length, family, seed)
     bands_df = minhash.lsh_bands(sigs, layout.rows, layout.n_bands).join(sizes, "item_id")

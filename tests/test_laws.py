@@ -60,3 +60,13 @@ def test_histogram_counts_sum_to_scored_rows(spark, data_root):
     assert total == rescaled.where(F.col("abs_error").isNotNull()).count()
     lo, hi = rescaled.agg(F.min("scaled_prediction"), F.max("scaled_prediction")).first()
     assert lo >= 1 - 1e-9 and hi <= 5 + 1e-9
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8])
+def test_lsh_keeps_recall_at_other_thresholds(log, threshold):
+    inter = sets.interactions(log)
+    for measure in ("jaccard", "cosine"):
+        exact = _rows(similarity.exact_similar_pairs(inter, measure, threshold))
+        found = _rows(similarity.lsh_similar_pairs(inter, measure, threshold))
+        assert set(found) <= set(exact)
+        assert len(found) >= (9 * len(exact)) // 10
