@@ -47,7 +47,7 @@ def verified(scored: DataFrame, measure: str, threshold) -> DataFrame:
 # Raters are grouped by degree class (floor(log2(degree))) and spread over this many hash
 # cells within a class.  A product then occupies at most 64 * PREFIX_CELLS cells, whatever
 # its size, and ranks are only resolved one by one inside a single cell.
-PREFIX_CELLS = 4096
+PREFIX_CELLS = 1024
 
 
 def _prefix_tokens(inter: DataFrame, sizes: DataFrame, measure: str, threshold) -> DataFrame:
