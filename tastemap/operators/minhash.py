@@ -143,7 +143,10 @@ def candidate_pairs(bands: DataFrame, condition=None, carry=None, block_size: in
     """Distinct (item_a, item_b, shared_bands): pairs colliding in at least one band.
 
     Pairs are generated per bucket by the blocked self-join (a hot bucket is spread over
-    many tasks), then collapsed across bands with a shuffle on the pair.
+    many tasks), then collapsed across bands with a shuffle on the pair.  Carried
+    per-product columns (``<col>_a``, ``<col>_b``) are kept; they are equal in every band.
     """
+    carry = list(carry or [])
     per_band = pairs_within_groups(bands, ["band", "band_key"], carry=carry, condition=condition, block_size=block_size)
-    return per_band.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).cast("int").alias("shared_bands"))
+    keys = ["item_a", "item_b", *[f"{c}_a" for c in carry], *[f"{c}_b" for c in carry]]
+    return per_band.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("shared_bands"))

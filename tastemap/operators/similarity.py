@@ -26,7 +26,7 @@ from pyspark.sql.window import Window
 
 from tastemap.functions import thresholds as th
 from tastemap.operators import minhash
-from tastemap.operators.pairs import DEFAULT_BLOCK_SIZE, count_shared, pairs_within_groups, shared_raters, with_sizes
+from tastemap.operators.pairs import DEFAULT_BLOCK_SIZE, count_shared, pairs_within_groups, shared_raters
 from tastemap.operators.sets import item_sizes, user_degrees
 
 PAIR_COLUMNS = ["item_a", "item_b", "shared", "n_a", "n_b", "similarity"]
@@ -141,8 +141,7 @@ def lsh_similar_pairs(
         condition=lambda a, b: th.sizes_compatible(measure, a("n"), b("n"), threshold),
         block_size=block_size,
     )
-    cand = with_sizes(cand.select("item_a", "item_b"), sizes)
-    return verified(count_shared(cand, inter), measure, threshold)
+    return verified(count_shared(cand.select("item_a", "item_b", "n_a", "n_b"), inter), measure, threshold)
 
 
 def precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:

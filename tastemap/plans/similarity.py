@@ -104,7 +104,7 @@ def cyclic_similar_pairs(banding: CyclicBanding, measure: str, threshold=0.5) ->
     cand = minhash.candidate_pairs(
         bands, carry=["n"], condition=lambda a, b: th.sizes_compatible(measure, a("n"), b("n"), threshold)
     )
-    scored = count_shared(with_sizes(cand.select("item_a", "item_b"), sizes), banding.inter)
+    scored = count_shared(cand.select("item_a", "item_b", "n_a", "n_b"), banding.inter)
     return similarity.verified(scored, measure, threshold)
 
 
