@@ -107,11 +107,16 @@ def run_als_evaluation(
 ) -> dict[str, DataFrame]:
     """Fit on ``train``, score the distinct test keys, write predictions, report metrics.
 
-    Returns the persisted factor table, predictions and one-row report.
+    The run folder keeps the Spark ML model, its dense-id maps (user_ids, item_ids), the
+    factor table keyed by original ids, predictions and reports.  Returns the persisted
+    factor table, predictions and one-row report.
     """
     run = Run(spark, job, out_dir)
     prepared = als.prepare(train)
-    factor_table = run.materialise(als.fit(prepared, settings).as_table(), "factors")
+    fitted = als.fit(prepared, settings, model_path=run.path("als_model"))
+    factor_table = run.materialise(fitted.as_table(), "factors")
+    run.materialise(prepared.users, "user_ids")
+    run.materialise(prepared.items, "item_ids")
     factors = als.FittedFactors.from_table(factor_table)
     predictions = run.materialise(als.predict(factors, evaluate.prediction_requests(test)), "predictions_table")
     sinks.write_predictions(predictions, run.path("predictions"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from tastemap.operators import holdout, sets, similarity
@@ -89,3 +90,17 @@ def test_affine_quality_report_is_consistent(spark, tables_dir):
         assert r.found <= r.candidates <= r.bucket_pairs
         exact = similarity_jobs.exact_similar_pairs_jaccard if measure == "jaccard" else similarity_jobs.exact_similar_pairs_cosine
         assert r.exact == exact(spark, tables_dir).count()
+
+
+def test_saved_model_reloads(spark, tables_dir, tmp_path):
+    test = tables.test_ratings(spark, tables_dir)
+    train = holdout.exclude_holdout(tables.rating_log(spark, tables_dir, ["user_id", "item_id", "rating"]), test)
+    out = ratings.run_als_evaluation(spark, train, test, "evaluate_als", out_dir=str(tmp_path / "run"))
+    model = ALSModel.load(str(tmp_path / "run" / "als_model"))
+    users = spark.read.parquet(str(tmp_path / "run" / "user_ids"))
+    items = spark.read.parquet(str(tmp_path / "run" / "item_ids"))
+    keys = out["predictions"].join(users, "user_id").join(items, "item_id")
+    requests = keys.select(F.col("u").cast("int"), F.col("i").cast("int"), F.col("prediction").alias("ours"))
+    scored = model.transform(requests)
+    worst = scored.select(F.max(F.abs(F.col("prediction") - F.col("ours")))).first()[0]
+    assert scored.count() == out["predictions"].count() and worst < 1e-4
