@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators import evaluate, sets, similarity
+from tastemap.plans import ratings
 from tastemap.sources import tables
 
 
@@ -70,3 +71,21 @@ def test_lsh_keeps_recall_at_other_thresholds(log, threshold):
         found = _rows(similarity.lsh_similar_pairs(inter, measure, threshold))
         assert set(found) <= set(exact)
         assert len(found) >= (9 * len(exact)) // 10
+
+
+def _plan(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_stay_in_the_jvm_without_cartesian_products(spark, data_root, log):
+    inter = sets.interactions(log)
+    d = os.path.join(data_root, "sf0.01")
+    for df in (
+        similarity.exact_similar_pairs(inter, "jaccard"),
+        similarity.lsh_similar_pairs(inter, "cosine"),
+        ratings.evaluate_scorer_output(spark, d),
+        ratings.cold_start_requests(spark, d),
+    ):
+        plan = _plan(df)
+        assert "EvalPython" not in plan and "CartesianProduct" not in plan
