@@ -63,11 +63,15 @@ class RangeHash:
 
 
 class Words(NamedTuple):
-    """The words of consecutive texts: hash, text number and, per text, the word count."""
+    """The words of consecutive texts: hash, text number and, per text, the word count.
+
+    ``stems`` has further hashes of each word, of its first bytes only.
+    """
 
     hashes: np.ndarray
     rows: np.ndarray
     counts: np.ndarray
+    stems: list[np.ndarray]
 
     def first(self) -> np.ndarray:
         """Position of each text's first word."""
@@ -94,8 +98,11 @@ def chunks(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
         first = last
 
 
-def split_words(texts: pa.Array, separators: np.ndarray = SPACES) -> Words:
-    """Words of each text: the longest runs without a separator byte; null has none."""
+def split_words(texts: pa.Array, separators: np.ndarray = SPACES, stems: tuple[int, ...] = ()) -> Words:
+    """Words of each text: the longest runs without a separator byte; null has none.
+
+    ``stems`` lists the lengths in bytes of word beginnings to hash as well.
+    """
     data, bounds = _layout(texts)
     base = bounds[0] if len(bounds) else 0
     data, bounds = data[base : bounds[-1]], bounds - base
@@ -107,15 +114,18 @@ def split_words(texts: pa.Array, separators: np.ndarray = SPACES) -> Words:
     ends[:-1] &= ~inside[1:] | edge[1:-1]
     first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
     rows = np.searchsorted(bounds[1:], first, side="right")
-    hashes = np.empty(len(first), dtype=np.uint64)
+    hashes, *begins = (np.empty(len(first), dtype=np.uint64) for _ in range(1 + len(stems)))
     at = 0
     while at < len(first):
         to = max(at + 1, int(np.searchsorted(last, first[at] + HASH_BLOCK, side="right")))
         low = first[at]
         codes = RangeHash(BYTE_CODES[data[low : last[to - 1]]])
-        hashes[at:to] = codes(first[at:to] - low, last[at:to] - low)
+        start, end = first[at:to] - low, last[at:to] - low
+        hashes[at:to] = codes(start, end)
+        for begin, length in zip(begins, stems):
+            begin[at:to] = codes(start, np.minimum(end, start + length))
         at = to
-    return Words(hashes, rows, np.bincount(rows, minlength=len(texts)))
+    return Words(hashes, rows, np.bincount(rows, minlength=len(texts)), begins)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
