@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemap.llm.storage import stored
@@ -121,9 +121,13 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
 
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
-    """``documents`` with a column ``toxicity`` from 0 to 1; a null or empty text scores the bias."""
+    """``documents`` with a column ``toxicity`` from 0 to 1, in place of any earlier one.
+
+    A null or empty text has no features and scores as the bias says.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = documents.select("doc_id", "text").schema.add("toxicity", "double")
+    documents = documents.drop("toxicity")
+    schema = documents.select("*").schema.add("toxicity", "double")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bias, features, weights = shared.value
@@ -138,18 +142,22 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
                 scores = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, "toxicity"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, schema)
+    return documents.mapInArrow(run, schema)
+
+
+def in_test_fold() -> Column:
+    """A fifth of all documents, whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document of ``documents``; a fifth of the labels is held out of training."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    fold = lambda: F.crc32(F.col("doc_id").cast("string")) % 5
-    scored = score(documents, train(documents, labels.where(fold() != 0)))
+    scored = score(documents.select("doc_id", "text"), train(documents, labels.where(~in_test_fold())))
     return scored.select(
         "doc_id",
-        F.coalesce(fold() == 0, F.lit(False)).alias("held_out"),
+        in_test_fold().alias("held_out"),
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
