@@ -128,6 +128,8 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     documents = documents.where(F.col("doc_id").isNotNull())
     paths = stored(corpus_paths(documents, window), "span_paths")
+    # Aggregates are stored before they are joined back: the join then has a shuffle of its own,
+    # in which Spark can split the rows of a very common passage.
     anchors = (
         paths.groupBy("anchor")
         .agg(
@@ -139,7 +141,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         .drop("latest")
     )
     repeated = stored(
-        paths.drop("path").join(anchors, "anchor").where("branches OR doc_id > source"), "span_repeats"
+        paths.drop("path").join(stored(anchors, "span_anchors"), "anchor").where("branches OR doc_id > source"), "span_repeats"
     )
     whole = repeated.where("NOT branches").select(
         "doc_id", F.col("first").alias("start"), (F.col("last") + window).alias("end")
@@ -151,7 +153,7 @@ def repeated_spans(documents: DataFrame, window: int = WINDOW) -> DataFrame:
         .where("source < latest")
     )
     single = (
-        edges.join(sources, ["anchor", "edge"])
+        edges.join(stored(sources, "span_sources"), ["anchor", "edge"])
         .where("doc_id > source")
         .select("doc_id", F.col("first").alias("start"), (F.col("first") + window).alias("end"))
     )
