@@ -201,6 +201,8 @@ def near_duplicate_links(documents: DataFrame, threshold: float = THRESHOLD, rec
     paths = stored(_set_paths(keyed, runs, DEPTH), "join_sets")
     same = ["low", "high", "size"]
     groups = paths.groupBy(*same).agg(F.max("doc_id").alias("set_id"), F.count("*").alias("copies"))
+    # Stored first, so that the join has a shuffle of its own and a large group can be split.
+    groups = stored(groups, "join_groups")
     owners = stored(
         paths.select("doc_id", *same).join(groups, same).select("doc_id", "set_id", "copies"), "join_owners"
     )
