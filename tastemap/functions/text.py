@@ -13,15 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ID_PATTERN = r"^[+-]?[0-9]+$"
-RATING_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+ID_PATTERN = r"^[+-]?[0-9]+\z"
+RATING_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 FILE_KINDS = ("train", "test", "truth")
 
 
 def strip_carriage_return(value: Column) -> Column:
     """Remove one trailing carriage return; nothing else is trimmed."""
-    return F.regexp_replace(value, "\r$", "")
+    return F.regexp_replace(value, r"\r\z", "")
 
 
 def file_kind(file_name: Column) -> Column:
@@ -35,7 +35,7 @@ def file_kind(file_name: Column) -> Column:
 
 def fields(value: Column) -> Column:
     """Array of fields with trailing empty fields removed (an all-comma line has none)."""
-    trimmed = F.regexp_replace(value, ",+$", "")
+    trimmed = F.regexp_replace(value, r",+\z", "")
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, ",", -1))
 
 

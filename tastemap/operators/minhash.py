@@ -54,10 +54,11 @@ DEFAULT_BANDING = {
 # For thresholds other than the defaults' 0.5, affine bands are derived: the worst
 # qualifying pair has Jaccard s = t (Jaccard) or s = t^2 (cosine); take the longest rows
 # per band r (fewest chance collisions) whose band count b for candidate probability
-# 1 - (1 - s^r)^b >= TARGET_PROBABILITY keeps the signature within MAX_HASHES values.
+# 1 - (1 - s^r)^b >= TARGET_PROBABILITY keeps the signature within USUAL_HASHES values, or,
+# for low thresholds, as many bands of one value as that probability takes.
 # At t = 0.5 the rule gives 23 x 3 and 47 x 2, the defaults less one band of margin.
 TARGET_PROBABILITY = 0.95
-MAX_HASHES = 100
+USUAL_HASHES = 100
 
 
 def derived_banding(measure: str, threshold: float) -> Banding:
@@ -69,9 +70,9 @@ def derived_banding(measure: str, threshold: float) -> Banding:
         if p >= 1.0:
             return Banding("affine", 1, r)
         b = math.ceil(math.log(1 - TARGET_PROBABILITY) / math.log(1 - p))
-        if b * r <= MAX_HASHES:
+        if r == 1 or b * r <= USUAL_HASHES:
             best = Banding("affine", b, r)
-    return best or Banding("affine", MAX_HASHES, 1)
+    return best
 
 
 def banding_for(

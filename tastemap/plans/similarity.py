@@ -226,6 +226,19 @@ def exact_similar_pairs_cosine(spark: SparkSession, tables_dir: str) -> DataFram
     return similarity.exact_similar_pairs(load_interactions(spark, tables_dir), "cosine")
 
 
+def similar_items_at_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All similar pairs at a loose and a strict threshold, for both measures, exactly."""
+    inter = load_interactions(spark, tables_dir)
+    found = None
+    for measure in th.MEASURES:
+        for threshold in (0.3, 0.8):
+            pairs = similarity.exact_similar_pairs(inter, measure, threshold).select(
+                F.lit(measure).alias("measure"), F.lit(threshold).alias("threshold"), *PAIR_OUT
+            )
+            found = pairs if found is None else found.unionByName(pairs)
+    return found
+
+
 # ---------------------------------------------------------------- curated list
 
 

@@ -42,6 +42,9 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir", None) or "spark-warehouse"
+        if not spark.sparkContext.master.startswith(("local[", "local-cluster")) and spark.sparkContext.master != "local":
+            if root.startswith("file:") or "://" not in root:
+                raise ValueError(f"set spark.checkpoint.dir to shared storage: {root} is local to each machine")
         root = root.rstrip("/") + "/_tastemap"
     return root.rstrip("/")
 
