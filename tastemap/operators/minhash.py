@@ -136,7 +136,7 @@ def lsh_buckets(bands: DataFrame) -> DataFrame:
         bands.groupBy("band", "band_key")
         .agg(F.count(F.lit(1)).alias("n_items"))
         .where(F.col("n_items") >= 2)
-        .withColumn("bucket_pairs", (F.col("n_items") * (F.col("n_items") - 1) / 2).cast("long"))
+        .withColumn("bucket_pairs", F.expr("n_items * (n_items - 1) div 2"))
     )
 
 
@@ -151,3 +151,14 @@ def candidate_pairs(bands: DataFrame, condition=None, carry=None, block_size: in
     per_band = pairs_within_groups(bands, ["band", "band_key"], carry=carry, condition=condition, block_size=block_size)
     keys = ["item_a", "item_b", *[f"{c}_a" for c in carry], *[f"{c}_b" for c in carry]]
     return per_band.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("shared_bands"))
+
+
+def sharing_a_band(pairs: DataFrame, signatures: DataFrame, layout: Banding) -> DataFrame:
+    """The rows of ``pairs`` (item_a, item_b) whose signatures are equal in some band.
+
+    The same pairs as meeting in a bucket, without listing what else each bucket holds.
+    """
+    of = lambda side: signatures.select(F.col("item_id").alias(f"item_{side}"), F.col("signature").alias(f"_sig_{side}"))
+    band = lambda side, j: F.slice(f"_sig_{side}", j * layout.rows + 1, layout.rows)
+    meet = F.exists(F.sequence(F.lit(0), F.lit(layout.n_bands - 1)), lambda j: band("a", j) == band("b", j))
+    return pairs.join(of("a"), "item_a").join(of("b"), "item_b").where(meet).select(pairs.columns)

@@ -50,31 +50,33 @@ def verified(scored: DataFrame, measure: str, threshold) -> DataFrame:
 PREFIX_CELLS = 1024
 
 
-def _prefix_tokens(inter: DataFrame, sizes: DataFrame, measure: str, threshold) -> DataFrame:
-    """(item_id, user_id, n) for the raters in each product's prefix.
+def _prefix_tokens(inter: DataFrame, measure: str, threshold) -> DataFrame:
+    """(item_id, user_id, n) for the raters in each product's prefix; n is its set size.
 
     The global order is (degree class, hash cell, user_id): rare raters first, heavy
     raters last.  Per product, rater counts per (class, cell) are accumulated in that
     order to find the cell holding the prefix end; only inside that cell are raters
-    ranked one by one.  No step sorts all raters of a product in one task, and no global
-    numbering pass is needed.
+    ranked one by one.  Raters are only ever grouped by product, class and cell, so no
+    task holds all raters of a product, and set sizes are sums of the cells' counts.
     """
     degrees = user_degrees(inter).select(
         "user_id",
         F.floor(F.log2(F.col("d"))).cast("int").alias("dc"),
         F.pmod(F.xxhash64("user_id"), F.lit(PREFIX_CELLS)).alias("cell"),
     )
-    tokens = inter.join(degrees, "user_id").join(sizes, "item_id")
-    plen = (F.col("n") - th.min_overlap(measure, F.col("n"), threshold) + 1).alias("plen")
-    cells = tokens.groupBy("item_id", "dc", "cell").agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("item_id").orderBy("dc", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tokens = inter.join(degrees, "user_id")
+    item = Window.partitionBy("item_id")
+    so_far = item.orderBy("dc", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = (
-        cells.join(sizes.select("item_id", plen), "item_id")
-        .withColumn("cum", F.sum("c").over(w))
+        tokens.groupBy("item_id", "dc", "cell")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .withColumn("cum", F.sum("c").over(so_far))
+        .withColumn("n", F.sum("c").over(item))
         .withColumn("before", F.col("cum") - F.col("c"))
+        .withColumn("plen", F.col("n") - th.min_overlap(measure, F.col("n"), threshold) + 1)
         .where(F.col("before") < F.col("plen"))
         .select(
-            "item_id", "dc", "cell",
+            "item_id", "dc", "cell", "n",
             (F.col("cum") <= F.col("plen")).alias("whole"),
             (F.col("plen") - F.col("before")).alias("need"),
         )
@@ -99,8 +101,7 @@ def exact_similar_pairs(
     Columns: item_a, item_b, shared, n_a, n_b, similarity.  With ``touching`` (a table
     of item_id), only pairs with at least one product in it are produced.
     """
-    sizes = item_sizes(inter)
-    prefix = _prefix_tokens(inter, sizes, measure, threshold)
+    prefix = _prefix_tokens(inter, measure, threshold)
     carry = ["n"]
 
     def condition(a, b):

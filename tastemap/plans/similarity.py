@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tastemap.functions import thresholds as th
 from tastemap.operators import minhash, sets, similarity
-from tastemap.operators.pairs import count_shared, normalise_pairs, shared_raters, with_sizes
+from tastemap.operators.components import connected_components
+from tastemap.operators.pairs import count_shared, normalise_pairs, pairs_within_groups, shared_raters, with_sizes
 from tastemap.plans.common import Run
+from tastemap.session import cut_lineage
 from tastemap.sources import sinks, tables
 
 PAIR_OUT = ["item_a", "item_b", "similarity"]
@@ -68,10 +70,12 @@ class CyclicBanding:
             self.inter, longest.length, "cyclic", user_index=self.user_index, m=self.m
         )
 
+    def signature(self, layout: minhash.Banding) -> DataFrame:
+        return self.signatures.select("item_id", F.slice("signature", 1, layout.length).alias("signature"))
+
     def bands(self, measure: str) -> DataFrame:
         layout = minhash.banding_for(measure, "cyclic")
-        sig = self.signatures.select("item_id", F.slice("signature", 1, layout.length).alias("signature"))
-        return minhash.lsh_bands(sig, layout.rows, layout.n_bands)
+        return minhash.lsh_bands(self.signature(layout), layout.rows, layout.n_bands)
 
 
 def minhash_signatures_cyclic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,13 +103,84 @@ def candidate_pairs_cosine_cyclic(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def cyclic_similar_pairs(banding: CyclicBanding, measure: str, threshold=0.5) -> DataFrame:
-    sizes = sets.item_sizes(banding.inter)
-    bands = banding.bands(measure).join(sizes, "item_id")
-    cand = minhash.candidate_pairs(
-        bands, carry=["n"], condition=lambda a, b: th.sizes_compatible(measure, a("n"), b("n"), threshold)
+    """Similar pairs that the legacy banding finds.
+
+    Its buckets grow with the catalogue until they hold nearly all pairs, so the exact pairs
+    are taken first and kept where both signatures agree in a band.
+    """
+    exact = similarity.exact_similar_pairs(banding.inter, measure, threshold)
+    layout = minhash.banding_for(measure, "cyclic")
+    return minhash.sharing_a_band(exact, banding.signature(layout), layout).select(similarity.PAIR_COLUMNS)
+
+
+def candidate_pairs_affine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs that the default bands of either measure propose, before any is verified."""
+    inter = load_interactions(spark, tables_dir)
+    layouts = {measure: minhash.banding_for(measure, "affine") for measure in th.MEASURES}
+    signatures = cut_lineage(minhash.minhash_signatures(inter, max(x.length for x in layouts.values())))
+    jaccard, cosine = (
+        minhash.candidate_pairs(minhash.lsh_bands(signatures, layout.rows, layout.bands)).select(
+            F.lit(measure).alias("measure"), "item_a", "item_b", "shared_bands"
+        )
+        for measure, layout in layouts.items()
+    )
+    return jaccard.unionByName(cosine)
+
+
+def lsh_quality_sweep(
+    spark: SparkSession,
+    tables_dir: str,
+    bands: tuple[int, ...] = (10, 24, 48),
+    rows: tuple[int, ...] = (2, 3, 5),
+    thresholds: tuple[float, ...] = (0.3, 0.5, 0.8),
+) -> DataFrame:
+    """Candidates and recall of every banding in a grid, to choose one for a threshold.
+
+    Fewer bands are the first ones of more, so each row length is searched once, with the most
+    bands, and a pair counts for every banding that includes the first band it shares.
+    """
+    inter = load_interactions(spark, tables_dir)
+    signatures = cut_lineage(minhash.minhash_signatures(inter, max(bands) * max(rows)))
+    met = None
+    for r in rows:
+        buckets = minhash.lsh_bands(signatures, r, max(bands))
+        first = pairs_within_groups(buckets, ["band", "band_key"]).groupBy("item_a", "item_b")
+        first = first.agg(F.min("band").alias("first_band")).withColumn("rows", F.lit(r))
+        met = first if met is None else met.unionByName(first)
+    met = cut_lineage(met)
+
+    exact = None
+    for measure in th.MEASURES:
+        pairs = similarity.exact_similar_pairs(inter, measure, min(thresholds))
+        reached = F.array(*(F.when(th.at_least(measure, "shared", "n_a", "n_b", t), F.lit(t)) for t in thresholds))
+        pairs = pairs.select(F.lit(measure).alias("measure"), "item_a", "item_b", F.explode(reached).alias("threshold"))
+        exact = pairs if exact is None else exact.unionByName(pairs)
+    exact = cut_lineage(exact.where("threshold IS NOT NULL"))
+
+    # From here on, tables have a few rows for each cell of the grid.
+    grid = spark.createDataFrame(
+        [(m, float(t), b, r) for m in th.MEASURES for t in thresholds for b in bands for r in rows],
+        "measure string, threshold double, bands int, rows int",
+    )
+    included = F.when(F.col("first_band") < F.col("bands"), F.col("count")).otherwise(0)
+    candidates = (
+        grid.select("bands", "rows").distinct()
+        .join(met.groupBy("rows", "first_band").count(), "rows", "left")
+        .groupBy("bands", "rows").agg(F.sum(included).alias("candidates"))
+    )
+    keys = ["measure", "threshold", "rows"]
+    found = exact.join(met, ["item_a", "item_b"]).groupBy(*keys, "first_band").count()
+    found = grid.join(found, keys, "left").groupBy(*keys, "bands").agg(F.sum(included).alias("found"))
+    total = exact.groupBy("measure", "threshold").agg(F.count(F.lit(1)).alias("exact"))
+    return (
+        found.join(candidates, ["bands", "rows"])
+        .join(total, ["measure", "threshold"], "left")
+        .fillna(0, ["exact"])
+        .select(
+            "measure", "threshold", "bands", "rows", "candidates", "found", "exact",
+            F.try_divide(F.col("found").cast("double"), F.col("exact").cast("double")).alias("recall"),
+        )
     )
-    scored = count_shared(cand.select("item_a", "item_b", "n_a", "n_b"), banding.inter)
-    return similarity.verified(scored, measure, threshold)
 
 
 def lsh_quality(spark: SparkSession, tables_dir: str, family: str = "cyclic") -> DataFrame:
@@ -226,6 +301,17 @@ def exact_similar_pairs_cosine(spark: SparkSession, tables_dir: str) -> DataFram
     return similarity.exact_similar_pairs(load_interactions(spark, tables_dir), "cosine")
 
 
+def similar_item_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products linked by Jaccard 0.5 or more, directly or through others, such as editions.
+
+    A group is named by its smallest product id.
+    """
+    links = exact_similar_pairs_jaccard(spark, tables_dir)
+    members = cut_lineage(connected_components(links, "item_a", "item_b"))
+    groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("n_items"))
+    return members.join(groups, "component").select(F.col("node").alias("item_id"), "group_id", "n_items")
+
+
 def similar_items_at_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All similar pairs at a loose and a strict threshold, for both measures, exactly."""
     inter = load_interactions(spark, tables_dir)
@@ -267,8 +353,9 @@ def truth_precision_recall_cosine_exact(spark: SparkSession, tables_dir: str) ->
 
 
 def matched_truth_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    exact = exact_similar_pairs_jaccard(spark, tables_dir)
-    return exact.join(truth_pair_set(spark, tables_dir), ["item_a", "item_b"], "left_semi").select(*PAIR_OUT)
+    """Curated pairs at or above Jaccard 0.5; only the curated pairs are scored."""
+    scored = shared_raters(truth_pair_set(spark, tables_dir), load_interactions(spark, tables_dir))
+    return similarity.verified(scored, "jaccard", 0.5).select(*PAIR_OUT)
 
 
 def missed_truth_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
