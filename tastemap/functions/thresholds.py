@@ -64,6 +64,16 @@ def score(measure: str, k, n1, n2) -> Column:
     raise ValueError(f"unknown measure {measure!r}")
 
 
+def single_precision_cosine(k, n1, n2) -> Column:
+    """The cosine as 32-bit arithmetic gives it: k / sqrt(n1) / sqrt(n2), rounded at each step.
+
+    Two identical sets of 3 score 1.0000001.  A quotient of two floats taken in double
+    precision and then rounded equals the 32-bit quotient.
+    """
+    root = lambda n: F.sqrt(_c(n).cast("double")).cast("float")
+    return ((_c(k).cast("float") / root(n1)).cast("float") / root(n2)).cast("float")
+
+
 def size_ratio_floor(measure: str, threshold) -> Fraction:
     """Smallest possible min(n1,n2)/max(n1,n2) of a qualifying pair.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from tastemap.operators import holdout, sets, similarity
+from tastemap.operators import holdout, minhash, sets, similarity
 from tastemap.plans import files, ratings
 from tastemap.plans import similarity as similarity_jobs
 from tastemap.sources import tables, text_files
@@ -74,14 +74,46 @@ def test_file_similarity_is_verified_and_complete_enough(spark, tables_dir, meas
     assert found <= exact and len(found) >= (9 * len(exact)) // 10
 
 
-def test_legacy_text_outputs_round_trip(spark, tables_dir):
-    out = files.reference_text_outputs(spark, tables_dir)
-    jac = [r.value for r in out.where("output = 'SimilarProducts_Jaccard'").collect()]
+def test_legacy_text_outputs(spark, tmp_path):
+    # Products 9, 10 and 11 have the same three raters; 9 and 10 stand in text order.
+    log = [(u, i, float(1 + (u + i) % 5)) for i in (9, 10, 11) for u in (1, 2, 3)] + [(4, 12, 5.0), (5, 12, 1.0)]
+    columns = "user_id long, item_id long, rating double"
+    spark.createDataFrame(log, columns).write.parquet(f"{tmp_path}/rating_log.parquet")
+    # A repeated test row repeats its prediction; user 99 is unknown and has none.
+    test = [(2, 9, 3.5), (2, 9, 3.5), (1, 10, 2.5), (99, 9, 1.0)]
+    spark.createDataFrame(test, columns).write.parquet(f"{tmp_path}/test_ratings.parquet")
+
+    lines = {}
+    for row in files.legacy_text_outputs(spark, str(tmp_path)).collect():
+        lines.setdefault(row.output, []).append(row.value)
+    assert lines["pairs_jaccard"] == ["", "10,9,1.0", "10,11,1.0", "11,9,1.0"]
+    assert lines["pairs_cosine"] == ["", "10,9,1.0000001", "10,11,1.0000001", "11,9,1.0000001"]
+    head, *predictions = lines["predictions"]
+    assert head == "user product prediction"
+    assert [p.rsplit(",", 1)[0] for p in predictions] == ["(1,10", "(2,9", "(2,9"] and predictions[1] == predictions[2]
+
+
+def test_legacy_pairs_are_the_similar_pairs_of_its_buckets(spark, tables_dir):
     banding = similarity_jobs.CyclicBanding(spark, tables_dir)
-    pairs = similarity_jobs.cyclic_similar_pairs(banding, "jaccard").orderBy("item_a", "item_b").collect()
-    assert jac[0] == "" and jac[1:] == [f"{p.item_a},{p.item_b},{p.similarity!r}" for p in pairs]
-    pred = [r.value for r in out.where("output = 'ModelBasedCF'").collect()]
-    assert pred[0] == "user product prediction" and all(v.startswith("(") and v.endswith(")") for v in pred[1:])
+    for measure in ("jaccard", "cosine"):
+        in_buckets = minhash.candidate_pairs(banding.bands(measure))
+        exact = similarity.exact_similar_pairs(banding.inter, measure)
+        want = exact.join(in_buckets, ["item_a", "item_b"], "left_semi").select("item_a", "item_b").collect()
+        got = similarity_jobs.cyclic_similar_pairs(banding, measure).select("item_a", "item_b").collect()
+        assert want and sorted(got) == sorted(want)
+
+
+def test_quality_sweep_agrees_with_single_runs(spark, tables_dir):
+    rows = {(r.measure, r.threshold, r.bands, r.rows): r for r in similarity_jobs.lsh_quality_sweep(spark, tables_dir).collect()}
+    assert len(rows) == 54
+    affine = {r.measure: r for r in similarity_jobs.lsh_quality_affine(spark, tables_dir).collect()}
+    for measure, bands, length in (("jaccard", 24, 3), ("cosine", 48, 2)):
+        one, cell = affine[measure], rows[measure, 0.5, bands, length]
+        assert (cell.candidates, cell.found, cell.exact) == (one.candidates, one.found, one.exact)
+    for (measure, threshold, bands, length), r in rows.items():
+        fewer = rows.get((measure, threshold, {24: 10, 48: 24}.get(bands), length))
+        assert r.found <= min(r.exact, r.candidates)
+        assert fewer is None or (fewer.found <= r.found and fewer.candidates <= r.candidates)
 
 
 def test_affine_quality_report_is_consistent(spark, tables_dir):
