@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tastemap.functions import text as tx
 from tastemap.operators.pairs import normalise_pairs
+from tastemap.session import cut_lineage
 
 LINE_COLUMNS = ["file_name", "line_no", "value"]
 
@@ -31,19 +33,29 @@ FIELD_RULES = {"train": 4, "test": 3}
 def read_delivered_files(spark, paths) -> DataFrame:
     """Line table (file_name, line_no, value) of delivered text files.
 
-    Each file is read whole by one task (``wholetext``) so that line numbers are exact;
-    the lines are then exploded and spread by the following shuffles.  A final line
-    ending does not create an extra empty line, and carriage returns are kept for
-    ``clean_lines`` to handle exactly as in a landed line table.
+    Large files are split and read by several tasks.  Lines are numbered within their split,
+    and the line counts of the splits before it, one small row each, give the rest.  A final
+    line ending does not create an extra empty line, an empty file has no lines, and carriage
+    returns are kept for ``clean_lines`` to handle exactly as in a landed line table.
     """
     if isinstance(paths, str):
         paths = [paths]
-    files = spark.read.text(list(paths), wholetext=True)
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    return files.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(F.split(body, "\n", -1)).alias("pos", "value"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "value")
+    split = ["file_name", "_start"]
+    # Stored, so that counts and numbers describe the same reading of the files.
+    lines = cut_lineage(
+        spark.read.text(list(paths), lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_id"),
+            "value",
+        )
+    )
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = lines.groupBy(*split).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    return lines.join(splits, split).select(
+        "file_name", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "value"
+    )
 
 
 def is_kind(kind: str):

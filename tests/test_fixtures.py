@@ -228,6 +228,25 @@ def test_delivered_files_round_trip(spark, tmp_path):
     assert [tuple(r) for r in text_files.ingest_truth_files(lines).collect()] == [(3, 5)]
 
 
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
+    # Made-up lines of uneven length, some empty, in files much larger than a split.
+    want = {}
+    for name, count in (("train_a.csv", 700), ("train_b.csv", 300), ("train_empty.csv", 0)):
+        lines = ["" if i % 7 == 3 else f"{name[6]}{i}," * (i % 5 + 1) for i in range(count)]
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+        want |= {(name, i + 1): line for i, line in enumerate(lines)}
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "997")
+    try:
+        rows = text_files.read_delivered_files(spark, str(tmp_path)).collect()
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+    finally:
+        spark.conf.set(key, before)
+    assert len(rows) == len(want)
+    assert {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.value for r in rows} == want
+
+
 def test_recommended_settings_apply(spark):
     from tastemap.session import RECOMMENDED_CONF, apply_recommended_conf
 
