@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tastemap.operators import als, evaluate, holdout, validate
+from tastemap.operators.neighbours import neighbour_predictions
 from tastemap.plans.common import Run
 from tastemap.sources import sinks, tables
 
@@ -83,6 +84,13 @@ def evaluate_mean_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate.evaluation_report(test, preds)
 
 
+def evaluate_item_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics of predictions from similar products, to compare with the factor model's."""
+    test = _test(spark, tables_dir)
+    train = holdout.exclude_holdout(_log(spark, tables_dir), test)
+    return evaluate.evaluation_report(test, neighbour_predictions(train, test))
+
+
 # ---------------------------------------------------------------- data quality
 
 
