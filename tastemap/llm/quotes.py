@@ -1,13 +1,21 @@
 """Rebuild conversations from messages that quote one another.
 
-A message's lines are parted by quote level (the number of ``>`` before them).  Its own words and
-each quoted passage are normalised and hashed.  A message answers the latest earlier one whose own
-words it quotes; of several with equal words, one that itself quoted the same passage is preferred.
+A message's lines are parted by quote level (the number of ``>`` before them).  Every run of lines
+at one level is cut into passages: paragraphs, lines and sentences, each normalised and hashed.  A
+message answers the earlier one whose own words hold the most passages of its first quote level;
+of several, the one that has the most of its deeper quotes, and of these the latest.  So a reply is
+linked if it quotes only a part, answers between the quoted lines, or quotes several messages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import hashlib
+import re
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.storage import stored
@@ -15,65 +23,166 @@ from tastemap.session import cut_lineage
 
 # Consecutive positions that are searched together for the latest earlier original.
 SPAN = 100_000
-ATTRIBUTION = r"^.{0,200}\b(wrote|schrieb|écrit|escribió)\s*:\s*$"
+# A greeting or closing of fewer characters links messages only if nothing longer is quoted with it.
+TELLING = 24
+MARKS = re.compile(r"(?:>\x20?)*+")
+ATTRIBUTION = re.compile(r"^.{0,200}\b(wrote|schrieb|écrit|escribió)\s*:\s*$")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+|(?<=[。！？])")
+
+
+def _words(passage: str) -> str:
+    """The words alone, so that case, marks and line breaks don't matter."""
+    return re.sub(r"[\W_]+", " ", passage.lower()).strip()
+
+
+def _passages(lines: list[str]) -> set[str]:
+    """Words of every paragraph, line and sentence in a run of lines."""
+    found = set(lines)
+    for filled, paragraph in groupby(lines, lambda line: bool(line.strip())):
+        if filled:
+            whole = " ".join(paragraph)
+            found |= {whole, *SENTENCE_END.split(whole)}
+    return {_words(x) for x in found} - {""}
 
 
-def _level(text: Column, level: int) -> Column:
-    """Lines at one quote level, without their marks and without "... wrote:" lines."""
-    marks = lambda line: F.regexp_extract(line, r"^(?:>\x20?)*+", 0)
-    lines = F.filter(F.split(text, "\r?\n"), lambda x: F.length(F.replace(marks(x), F.lit(" "), F.lit(""))) == level)
-    bare = F.transform(lines, lambda x: F.regexp_replace(x, r"^(?:>\x20?)*+", ""))
-    return F.array_join(F.filter(bare, lambda x: ~x.rlike(ATTRIBUTION)), "\n")
+def _key(words: str) -> int:
+    return int.from_bytes(hashlib.blake2b(words.encode(errors="replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def _key(passage: Column) -> Column:
-    """Hash of the words alone, so that case, marks and line breaks don't matter; null if none."""
-    words = F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
-    return F.when(words != "", F.md5(words))
+def read_quotes(text: str) -> tuple[str, list[dict], list[dict]]:
+    """A message's own text, the passages it has, and those that it quotes, with their weights.
+
+    Any passage of the first quote level outweighs all deeper ones together.
+    """
+    lines = []
+    for line in re.split("\r?\n", text):
+        marks = MARKS.match(line)[0]
+        if not ATTRIBUTION.search(bare := line[len(marks) :]):
+            lines.append((marks.count(">"), bare))
+    levels: dict[int, list[str]] = {0: []}
+    has: dict[str, bool] = {}
+    asks: dict[str, bool] = {}
+
+    def note(level: int, passages: set[str], telling: set[str]) -> None:
+        for words in passages:
+            has[words] = has.get(words, False) or level == 0
+        for words in telling if level else ():
+            asks[words] = asks.get(words, False) or level == 1
+
+    for level, run in groupby(lines, lambda x: x[0]):
+        bare = [x for _, x in run]
+        levels.setdefault(level, []).extend(bare)
+        passages = _passages(bare)
+        note(level, passages, {x for x in passages if len(x) >= TELLING} or passages)
+    for level, bare in levels.items():
+        whole = {_words("\n".join(bare))} - {""}
+        note(level, whole, whole)
+    first = 1 + sum(not own for own in asks.values())
+    return (
+        "\n".join(levels[0]).strip(" "),
+        [{"key": _key(words), "own": own} for words, own in has.items()],
+        [{"key": _key(words), "own": own, "weight": first if own else 1} for words, own in asks.items()],
+    )
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """message_id, text (own words only), own, quoted, inner: keys of quote levels 0, 1 and 2."""
-    text = F.coalesce("text", F.lit(""))
-    return messages.where("message_id IS NOT NULL").select(
-        "message_id",
-        F.trim(_level(text, 0)).alias("text"),
-        _key(_level(text, 0)).alias("own"),
-        _key(_level(text, 1)).alias("quoted"),
-        _key(_level(text, 2)).alias("inner"),
+    """message_id, text (own words only), has and asks: its passages and those that it quotes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        has = [("key", pa.int64()), ("own", pa.bool_())]
+        kinds = (pa.string(), pa.list_(pa.struct(has)), pa.list_(pa.struct([*has, ("weight", pa.int64())])))
+        for batch in batches:
+            read = [read_quotes(x.as_py() or "") for x in batch.column("text")]
+            columns = [pa.array([x[i] for x in read], kind) for i, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column("message_id"), *columns], ["message_id", "text", "has", "asks"])
+
+    return messages.where("message_id IS NOT NULL").select(F.col("message_id").cast("long"), "text").mapInArrow(
+        run,
+        "message_id long, text string, has array<struct<key:long,own:boolean>>, "
+        "asks array<struct<key:long,own:boolean,weight:long>>",
     )
 
 
-def _latest_before(replies: DataFrame, originals: DataFrame) -> DataFrame:
-    """message_id, reply_to: per reply (message_id, key) the latest earlier original of that key.
+def _latest_before(asks: DataFrame, has: DataFrame) -> DataFrame:
+    """``asks`` with original, the latest earlier message that has the passage, and their number.
 
-    The search runs in spans of positions, so a key of very many messages is many small groups;
-    what earlier spans hold of a key comes from one row per span.
+    A passage asked for as ``own`` must be in the original's own words.  Rows without an original are
+    left out.  The search runs in spans of positions, so a passage of very many messages is many
+    small groups; what earlier spans hold of a passage comes from one row per span.
     """
-    span = F.floor(F.col("message_id") / SPAN)
-    rows = replies.select("key", "message_id", F.lit(None).cast("long").alias("original"), F.lit(True).alias("asks"))
-    rows = rows.unionByName(originals.select("key", "message_id", F.col("message_id").alias("original"), F.lit(False).alias("asks")))
-    rows = rows.where("key IS NOT NULL").withColumn("span", span)
+    rows = asks.withColumn("held", F.lit(None).cast("boolean")).unionByName(
+        has.withColumnRenamed("own", "held"), allowMissingColumns=True
+    )
+    rows = rows.withColumn("span", F.floor(F.col("message_id") / SPAN))
+    # Both kinds are searched at once: originals with the passage in their own words, and any.
+    fits = {"own": F.col("held"), "any": F.col("held").isNotNull()}
+    found = {f"{kind}_last": F.max(F.when(x, F.col("message_id"))) for kind, x in fits.items()}
+    found |= {f"{kind}_count": F.count(F.when(x, 1)) for kind, x in fits.items()}
     before = Window.partitionBy("key", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
-    near = rows.withColumn("near", F.max("original").over(before)).where("asks")
-    last = rows.groupBy("key", "span").agg(F.max("original").alias("last"))
+    near = rows.withColumns({name: x.over(before) for name, x in found.items()}).where("held IS NULL")
+    spans = rows.groupBy("key", "span").agg(*(x.alias(name) for name, x in found.items()))
     earlier = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    far = last.select("key", "span", F.max("last").over(earlier).alias("far"))
-    return near.join(far, ["key", "span"]).select("message_id", F.coalesce("near", "far").alias("reply_to"))
+    far = spans.select(
+        "key", "span", *((F.sum if "count" in name else F.max)(name).over(earlier).alias(f"far_{name}") for name in found)
+    )
+    pick = lambda name: F.when(F.col("own"), F.col(f"own_{name}")).otherwise(F.col(f"any_{name}"))
+    pick_far = lambda name: F.when(F.col("own"), F.col(f"far_own_{name}")).otherwise(F.col(f"far_any_{name}"))
+    return near.join(far, ["key", "span"]).select(
+        *asks.columns,
+        F.coalesce(pick("last"), pick_far("last")).alias("original"),
+        (pick("count") + F.coalesce(pick_far("count"), F.lit(0))).alias("number"),
+    ).where("original IS NOT NULL")
+
+
+def _best(pairs: DataFrame, asks: DataFrame, has: DataFrame) -> DataFrame:
+    """message_id, best: score and original of the pair with the highest weight of shared passages."""
+    held = has.select(F.col("message_id").alias("original"), "key", F.col("own").alias("held"))
+    return (
+        pairs.distinct()
+        .join(asks, "message_id")
+        .join(held, ["original", "key"])
+        .where("held OR NOT own")
+        .groupBy("message_id", "original")
+        .agg(F.sum("weight").alias("score"))
+        .groupBy("message_id")
+        .agg(F.max(F.struct("score", "original")).alias("best"))
+    )
 
 
 def link_replies(parsed: DataFrame) -> DataFrame:
-    """message_id, reply_to, text: the message that each one answers, null for a first message."""
-    both = lambda a, b: F.when(F.col(a).isNotNull(), F.concat_ws("/", a, F.coalesce(b, F.lit("-"))))
-    replies = lambda key: parsed.select("message_id", key.alias("key"))
-    exact = _latest_before(replies(both("quoted", "inner")), replies(both("own", "quoted")))
-    loose = _latest_before(replies(F.col("quoted")), replies(F.col("own"))).withColumnRenamed("reply_to", "loose")
-    return (
-        parsed.select("message_id", "text")
-        .join(exact, "message_id", "left")
-        .join(loose, "message_id", "left")
-        .select("message_id", F.coalesce("reply_to", "loose").alias("reply_to"), "text")
+    """message_id, reply_to, text: the message that each one answers, null for a first message.
+
+    Mostly one original is the latest for all passages of a reply, and is the answer.  Otherwise the
+    latest ones are compared.  An original that is better than the best of them lacks less of the
+    reply's passages, so it has one of the rarest, and only originals with one of these are added.
+    """
+    asks, has = (parsed.select("message_id", F.inline(name)) for name in ("asks", "has"))
+    found = stored(_latest_before(asks, has), "quoted_passages")
+    latest = found.groupBy("message_id").agg(F.min("original").alias("first"), F.max("original").alias("last"))
+    settled = latest.where("first = last").select("message_id", F.col("last").alias("reply_to"))
+    unsettled = stored(found.join(latest.where("first < last"), "message_id", "left_semi"), "unsettled_passages")
+    wanted = unsettled.select("message_id", "key", "own", "weight")
+    best = stored(_best(unsettled.select("message_id", "original"), wanted, has), "compared_originals")
+
+    whole = Window.partitionBy("message_id")
+    rarer = whole.orderBy("number", "key").rowsBetween(Window.unboundedPreceding, -1)
+    missing = unsettled.withColumns(
+        {"total": F.sum("weight").over(whole), "skipped": F.coalesce(F.sum("weight").over(rarer), F.lit(0))}
+    ).join(best, "message_id")
+    spare = F.col("total") - F.col("best.score") - F.col("skipped")
+    # An equally good original counts only if it is later than the best one so far.
+    open_keys = missing.withColumn("after", F.when(spare > 0, F.lit(-(1 << 63))).otherwise(F.col("best.original"))).where(
+        (spare >= 0) & (F.col("after") < F.col("original"))
+    )
+    held = has.select("key", F.col("message_id").alias("other"), F.col("own").alias("held"))
+    others = (
+        open_keys.join(held, "key")
+        .where("other < original AND other > after AND (held OR NOT own)")
+        .select("message_id", F.col("other").alias("original"))
     )
+    compared = best.unionByName(_best(others, wanted, has)).groupBy("message_id").agg(F.max("best").alias("best"))
+    replies = settled.unionByName(compared.select("message_id", F.col("best.original").alias("reply_to")))
+    return parsed.select("message_id", "text").join(replies, "message_id", "left").select("message_id", "reply_to", "text")
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from tastemap.llm import quotes
@@ -43,3 +45,42 @@ def test_long_chain(spark):
     )
     got = conversations(chain).collect()
     assert {(r.conversation_id, r.turn - r.message_id) for r in got} == {(1, -1)}
+
+
+def test_partial_and_several_quotes(spark, monkeypatch):
+    # Invented messages.
+    plan, cost = "The plan for the garden is ready.\nWe start on Monday morning.", "The new fence costs too much for us."
+    rows = [
+        (1, f"Hi all,\n\n{plan}\n\n{cost}\n\nBest regards"),
+        (2, "Hi all,\n\nLunch is in the small room today.\n\nBest regards"),
+        (3, f"> {cost}\nNo, it is cheap."),  # one paragraph
+        (4, "> Hi all,\n>\n> The plan for the garden is ready.\nGood.\n> We start on Monday morning.\nToo early."),  # answers between
+        (5, "> The plan for the garden\n> is ready. We start on\n> Monday morning.\nFine."),  # other line breaks
+        (6, f"> No, it is cheap.\n>> {cost}\nBoth of you are right.\n> Too early."),  # two messages
+        (7, "> Hi all,\n>\n> This message was never delivered to us.\nWhat?"),
+        (8, "> An answer that was lost on its way.\n> > An older one, lost as well.\n> > > Lunch is in the small room today.\nYes."),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, text string")
+    for span in (100_000, 2):
+        monkeypatch.setattr(quotes, "SPAN", span)
+        got = {r.message_id: r.reply_to for r in conversations(messages).collect()}
+        assert got == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 3, 7: None, 8: 2}
+
+
+def test_most_shared_passages_as_in_plain_search(spark, monkeypatch):
+    # Invented messages of few different lines, so that many originals share some of a reply's quotes.
+    rng = random.Random(5)
+    lines = [f"this is the invented line number {n}" for n in range(6)]
+    some = lambda mark: "".join(f"{mark}{x}\n\n" for x in rng.sample(lines, rng.randint(0, 4)))
+    texts = {n: some("") + some("> ") + some("> > ") for n in range(1, 301)}
+    read = {n: quotes.read_quotes(x) for n, x in texts.items()}
+    has = {n: {x["key"]: x["own"] for x in read[n][1]} for n in read}
+
+    def plain(n):
+        score = lambda m: sum(x["weight"] for x in read[n][2] if x["key"] in has[m] and (has[m][x["key"]] or not x["own"]))
+        best = max(((score(m), m) for m in range(1, n)), default=(0, 0))
+        return best[1] if best[0] else None
+
+    messages = spark.createDataFrame(list(texts.items()), "message_id long, text string")
+    monkeypatch.setattr(quotes, "SPAN", 50)
+    assert {r.message_id: r.reply_to for r in conversations(messages).collect()} == {n: plain(n) for n in texts}
