@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemap.llm.storage import stored
+from tastemap.operators.sets import dense_index
 from tastemap.session import cut_lineage
 
-# Consecutive positions that are searched together for the latest earlier original.
-SPAN = 100_000
+# So many consecutive messages, and then so many spans of them, are searched together for originals.
+SPAN = 1_000
 # A greeting or closing of fewer characters links messages only if nothing longer is quoted with it.
 TELLING = 24
 MARKS = re.compile(r"(?:>\x20?)*+")
@@ -103,17 +104,23 @@ def parse(messages: DataFrame) -> DataFrame:
     )
 
 
+def spans_of(messages: DataFrame) -> DataFrame:
+    """message_id, span: every ``SPAN`` messages are a span, however far their ids are apart."""
+    places = dense_index(messages.select("message_id"), "message_id", "place")
+    return places.select("message_id", F.floor(F.col("place") / SPAN).alias("span"))
+
+
 def _latest_before(asks: DataFrame, has: DataFrame) -> DataFrame:
     """``asks`` with original, the latest earlier message that has the passage, and their number.
 
     A passage asked for as ``own`` must be in the original's own words.  Rows without an original are
-    left out.  The search runs in spans of positions, so a passage of very many messages is many
-    small groups; what earlier spans hold of a passage comes from one row per span.
+    left out.  The search runs in spans of messages, so a passage of very many messages is many
+    small groups.  What earlier spans hold of it comes from one row per span, searched in larger
+    spans in turn.
     """
     rows = asks.withColumn("held", F.lit(None).cast("boolean")).unionByName(
         has.withColumnRenamed("own", "held"), allowMissingColumns=True
     )
-    rows = rows.withColumn("span", F.floor(F.col("message_id") / SPAN))
     # Both kinds are searched at once: originals with the passage in their own words, and any.
     fits = {"own": F.col("held"), "any": F.col("held").isNotNull()}
     found = {f"{kind}_last": F.max(F.when(x, F.col("message_id"))) for kind, x in fits.items()}
@@ -121,16 +128,26 @@ def _latest_before(asks: DataFrame, has: DataFrame) -> DataFrame:
     before = Window.partitionBy("key", "span").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
     near = rows.withColumns({name: x.over(before) for name, x in found.items()}).where("held IS NULL")
     spans = rows.groupBy("key", "span").agg(*(x.alias(name) for name, x in found.items()))
-    earlier = Window.partitionBy("key").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    far = spans.select(
-        "key", "span", *((F.sum if "count" in name else F.max)(name).over(earlier).alias(f"far_{name}") for name in found)
+    spans = spans.withColumn("group", F.floor(F.col("span") / SPAN))
+    total = lambda name: (F.sum if "count" in name else F.max)(name)
+    groups = spans.groupBy("key", "group").agg(*(total(name).alias(name) for name in found))
+    earlier = lambda order, *keys: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select("key", "group", *(total(x).over(earlier("group", "key")).alias(f"group_{x}") for x in found))
+    number = lambda x: F.coalesce(F.col(x), F.lit(0))
+    both = lambda x: (
+        number(f"span_{x}") + number(f"group_{x}") if "count" in x else F.coalesce(f"span_{x}", f"group_{x}")
+    )
+    far = (
+        spans.select("key", "group", "span", *(total(x).over(earlier("span", "key", "group")).alias(f"span_{x}") for x in found))
+        .join(groups, ["key", "group"])
+        .select("key", "span", *(both(x).alias(f"far_{x}") for x in found))
     )
     pick = lambda name: F.when(F.col("own"), F.col(f"own_{name}")).otherwise(F.col(f"any_{name}"))
     pick_far = lambda name: F.when(F.col("own"), F.col(f"far_own_{name}")).otherwise(F.col(f"far_any_{name}"))
     return near.join(far, ["key", "span"]).select(
-        *asks.columns,
+        *(x for x in asks.columns if x != "span"),
         F.coalesce(pick("last"), pick_far("last")).alias("original"),
-        (pick("count") + F.coalesce(pick_far("count"), F.lit(0))).alias("number"),
+        (pick("count") + pick_far("count")).alias("number"),
     ).where("original IS NOT NULL")
 
 
@@ -156,8 +173,10 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     latest ones are compared.  An original that is better than the best of them lacks less of the
     reply's passages, so it has one of the rarest, and only originals with one of these are added.
     """
-    asks, has = (parsed.select("message_id", F.inline(name)) for name in ("asks", "has"))
+    placed = parsed.join(spans_of(parsed), "message_id")
+    asks, has = (placed.select("message_id", "span", F.inline(name)) for name in ("asks", "has"))
     found = stored(_latest_before(asks, has), "quoted_passages")
+    has = parsed.select("message_id", F.inline("has"))
     latest = found.groupBy("message_id").agg(F.min("original").alias("first"), F.max("original").alias("last"))
     settled = latest.where("first = last").select("message_id", F.col("last").alias("reply_to"))
     unsettled = stored(found.join(latest.where("first < last"), "message_id", "left_semi"), "unsettled_passages")

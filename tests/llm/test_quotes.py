@@ -82,5 +82,11 @@ def test_most_shared_passages_as_in_plain_search(spark, monkeypatch):
         return best[1] if best[0] else None
 
     messages = spark.createDataFrame(list(texts.items()), "message_id long, text string")
-    monkeypatch.setattr(quotes, "SPAN", 50)
+    monkeypatch.setattr(quotes, "SPAN", 5)
     assert {r.message_id: r.reply_to for r in conversations(messages).collect()} == {n: plain(n) for n in texts}
+
+
+def test_spans_are_full_for_distant_ids(spark):
+    ids = spark.range(2_500).select((F.col("id") * (1 << 20)).alias("message_id"))
+    sizes = {r["span"]: r["count"] for r in quotes.spans_of(ids).groupBy("span").count().collect()}
+    assert sizes == {0: 1_000, 1: 1_000, 2: 500}
