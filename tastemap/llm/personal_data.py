@@ -33,13 +33,14 @@ def _luhn(value: Column) -> Column:
 
 def _mod_97(value: Column) -> Column:
     """The IBAN with its first four characters at the end, letters as 10 to 35, is 1 modulo 97."""
+    value = F.regexp_replace(value, r"[\x20-]", "")
     moved = F.split(F.concat(F.substring(value, 5, 40), F.substring(value, 1, 4)), "")
 
     def step(rest: Column, char: Column) -> Column:
         code = F.ascii(char)
         return F.when(code < 58, rest * 10 + code - 48).otherwise(rest * 100 + code - 55) % 97
 
-    return F.aggregate(F.filter(moved, lambda c: c != ""), F.lit(0), step) == 1
+    return F.length(value).between(15, 34) & (F.aggregate(F.filter(moved, lambda c: c != ""), F.lit(0), step) == 1)
 
 
 class Kind(NamedTuple):
@@ -51,6 +52,27 @@ class Kind(NamedTuple):
 
 
 LOCAL = "A-Za-z0-9._%+-"
+# Lengths of IBANs by country: they tell where one in groups ends when capitals or digits follow.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Unbroken, or in groups of four with a space or hyphen between them."""
+    group = r"[\x20-][A-Z0-9]"
+    known = [
+        rf"(?:{countries})[0-9]{{2}}(?:{group}{{4}}){{{size // 4 - 1}}}" + (rf"{group}{{{size % 4}}}" if size % 4 else "")
+        for size, countries in IBAN_LENGTHS.items()
+    ]
+    other = rf"[A-Z]{{2}}[0-9]{{2}}(?:{group}{{4}}(?![A-Za-z0-9])){{2,7}}+(?:{group}{{1,3}}(?![A-Za-z0-9]))?+"
+    forms = "|".join(["[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}+", *known, other])
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{forms})(?![A-Za-z0-9])"
+
+
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 KINDS = (
     Kind(
@@ -81,7 +103,7 @@ KINDS = (
         False,
         r"phone|call|tel\b|mobile|fax",
     ),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}+(?![A-Za-z0-9])", _mod_97, True, "iban|bank|account|konto"),
+    Kind("iban", _iban_pattern(), _mod_97, True, "iban|bank|account|konto"),
 )
 
 

@@ -53,3 +53,12 @@ def test_checksums_and_context(spark):
     got = {r.doc_id: [(x.kind, x.start, x.end, x.score) for x in r.found] for r in find_personal_data(documents).collect()}
     assert got == {1: [("iban", 11, 33, 1.0)], 2: [], 3: [("iban", 2, 24, 0.75)]}
     assert find_personal_data(documents.limit(0)).count() == 0
+
+
+def test_ibans_in_groups(spark):
+    # Published example IBANs, and one with a wrong digit.
+    ibans = ["GB82 WEST 1234 5698 7654 32", "GB82-WEST-1234-5698-7654-32", "BE68 5390 0754 7034", "NO93 8601 1117 947", "DE89 3704 0044 0532 0130 00"]
+    texts = [f"x {iban}{end}" for iban in ibans for end in ("", ".", " OR 2024", " ABCD 12", " and")] + ["x GB82 WEST 1234 5698 7654 33"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {texts[r.doc_id]: [texts[r.doc_id][x.start : x.end] for x in r.found if x.kind == "iban"] for r in find_personal_data(documents).collect()}
+    assert got == {text: [iban for iban in ibans if iban in text] for text in texts}
