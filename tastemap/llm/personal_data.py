@@ -1,8 +1,8 @@
 """Find personal data in texts with column expressions only.
 
 Regular expressions propose spans, validators confirm them (Luhn for cards, mod 97 for IBANs,
-ranges and digit counts for addresses and phone numbers), and words shortly before a span raise
-its score.  Patterns use possessive loops, so a long text takes time in proportion to its length.
+ranges and digit counts for addresses and phone numbers), and words shortly before or after a span
+raise its score.  Patterns use possessive loops, so a long text takes time in proportion to its length.
 """
 
 from __future__ import annotations
@@ -109,36 +109,45 @@ KINDS = (
 
 def _spans(text: Column, matches: Column, kind: Kind, rank: int) -> Column:
     """start, rank, end, kind, score of the valid matches, from the text between the matches."""
+    after = F.regexp_extract_all(text, F.lit(rf"(?:{kind.pattern})(?=([\s\S]{{0,{CONTEXT_CHARS}}}))"), 1)
+    before = F.slice(F.split(text, kind.pattern, -1), 1, F.size(matches))
+    last = lambda value: F.right(value, F.lit(CONTEXT_CHARS))
     pieces = F.transform(
-        F.arrays_zip(F.slice(F.split(text, kind.pattern, -1), 1, F.size(matches)).alias("before"), matches.alias("value")),
+        F.arrays_zip(before.alias("before"), matches.alias("value"), after.alias("after")),
         lambda x: F.struct(
             F.length(x["before"]).cast("long").alias("gap"),
             F.length(x["value"]).cast("long").alias("size"),
             kind.valid(x["value"]).alias("valid"),
-            F.lower(F.right(x["before"], F.lit(CONTEXT_CHARS))).rlike(kind.context).alias("near"),
+            last(x["before"]).alias("before"),
+            last(x["value"]).alias("value"),
+            F.lower(x["after"]).rlike(kind.context).alias("near"),
         ),
     )
     span = "struct<start:long,rank:int,end:long,kind:string,score:double>"
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
+        # The text before a span goes on through earlier matches.
+        before = last(F.concat(state["tail"], x["before"]))
+        near = x["near"] | F.lower(before).rlike(kind.context)
         found = F.struct(
             start.alias("start"),
             F.lit(rank).alias("rank"),
             (start + x["size"]).alias("end"),
             F.lit(kind.name).alias("kind"),
             (
-                F.lit(BASE_SCORE + CHECKSUM_SCORE * kind.checksum) + F.when(x["near"], CONTEXT_SCORE).otherwise(0.0)
+                F.lit(BASE_SCORE + CHECKSUM_SCORE * kind.checksum) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
             ).alias("score"),
         ).cast(span)
         return F.struct(
             (start + x["size"]).alias("at"),
+            last(F.concat(before, x["value"])).alias("tail"),
             F.when(x["valid"], F.array_append(state["out"], found)).otherwise(state["out"]).alias("out"),
         )
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{span}>").alias("out"))
-    zero = start.cast(f"struct<at:long,out:array<{span}>>")
-    return F.aggregate(pieces, zero, lambda s, x: step(s, x).cast(f"struct<at:long,out:array<{span}>>"), lambda s: s["out"])
+    state = f"struct<at:long,tail:string,out:array<{span}>>"
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{span}>").alias("out"))
+    return F.aggregate(pieces, start.cast(state), lambda s, x: step(s, x).cast(state), lambda s: s["out"])
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

@@ -62,3 +62,12 @@ def test_ibans_in_groups(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {texts[r.doc_id]: [texts[r.doc_id][x.start : x.end] for x in r.found if x.kind == "iban"] for r in find_personal_data(documents).collect()}
     assert got == {text: [iban for iban in ibans if iban in text] for text in texts}
+
+
+def test_context_on_both_sides_and_across_matches(spark):
+    # The card number is a published test number.
+    card = "4111 1111 1111 1111"
+    texts = [f"cards: {card}, {card}", f"{card} is my card", f"{card}{' ' * 41}card", f"card{' ' * 41}{card}"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [x.score for x in r.found] for r in find_personal_data(documents).collect()}
+    assert got == {0: [1.0, 1.0], 1: [1.0], 2: [0.75], 3: [0.75]}
