@@ -2,8 +2,8 @@
 
 Three patterns find key assignments, access keys and long hexadecimal runs.  A fourth looks for
 other random-looking tokens.  Every candidate value is hashed and its owners and repositories are
-counted over the whole corpus: a value that many owners have is an example or a test vector; one
-that a single owner has looks live.  A random-looking token is reported only in the second case.
+counted over the whole corpus: a value that many owners or repositories have is an example or a
+test vector; one that few have looks live, also if a document that leaks it was copied.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 MIN_ASSIGNED = 12
 # A random-looking token mixes cases and has this share of digits at least.
 MIN_DIGITS = 0.1
-# A value of more owners than this is a copied example.
-MAX_OWNERS = 1
+# A value of more owners or repositories than this is a copied example.
+MAX_OWNERS, MAX_REPOSITORIES = 4, 10
 
 SPAN = "struct<kind:string,start:long,end:long,value:string>"
 
@@ -85,15 +85,16 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     """doc_id, found for every row of ``documents`` (doc_id, text, repository, owner).
 
     ``found`` lists kind, start, end, value, repositories, owners and live of each span by place.
-    live is true for values of at most ``MAX_OWNERS`` owners.  A null owner or repository is not
-    counted.  Rows with equal ids are told apart.
+    live is true for values of at most ``MAX_OWNERS`` owners and ``MAX_REPOSITORIES`` repositories.
+    A null owner or repository is not counted.  Rows with equal ids are told apart.
     """
     texts = documents.select(
         "doc_id", "text", F.col("repository").cast("string"), F.col("owner").cast("string")
     )
     scanned = stored(find_candidates(texts).withColumn("row", F.monotonically_increasing_id()), "secret_candidates")
     spans = scanned.select("row", F.inline("found")).join(ownership(scanned), "value")
-    spans = spans.withColumn("live", F.col("owners") <= MAX_OWNERS).where("kind != 'token' OR live")
+    few = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)
+    spans = spans.withColumn("live", few)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     per_row = spans.groupBy("row").agg(
         F.sort_array(
