@@ -4,7 +4,7 @@ import random
 import re
 
 from tastemap.llm import decontamination
-from tastemap.llm.decontamination import contained_items
+from tastemap.llm.decontamination import benchmark_leaks, contained_items
 
 
 def grams(text):
@@ -44,3 +44,13 @@ def test_equals_brute_force(spark, monkeypatch):
         assert len(got) == len(want) > 40
     assert contained_items(documents.limit(0), benchmark).count() == 0
     assert contained_items(documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_marked(spark, tmp_path):
+    # Invented items and documents.
+    items = [(1, "Blue whale"), (2, "seven"), (3, "one two three four five"), (4, "?"), (5, "whale blue sea")]
+    rows = [(1, "A BLUE, whale! A blue whale."), (2, "blue and whale"), (3, "seventy"), (4, "One two three four five seven"), (5, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = sorted((r.doc_id, r.item_id, r.short) for r in benchmark_leaks(spark, str(tmp_path)).collect())
+    assert got == [(1, 1, True), (4, 2, True), (4, 3, False)]
