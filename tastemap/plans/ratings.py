@@ -8,10 +8,15 @@ iterations, regularisation 0.5, fixed seed), score the test keys and evaluate th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastemap.operators import als, evaluate, holdout, validate
 from tastemap.operators.neighbours import neighbour_predictions
+from tastemap.operators.recommend import recommend
+from tastemap.operators.sets import interactions
 from tastemap.plans.common import Run
 from tastemap.sources import sinks, tables
 
@@ -159,6 +164,58 @@ def evaluate_als_row_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_als_evaluation(spark, train, test, "evaluate_als_row_match")["report"]
 
 
+def recommend_unrated_items(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each user's ``k`` products with the highest predictions among those without any row of theirs."""
+    log = _log(spark, tables_dir)
+    run = Run(spark, "recommend_unrated_items")
+    fitted = als.fit(als.prepare(log.where("rating IS NOT NULL")))
+    factors = als.FittedFactors.from_table(run.materialise(fitted.as_table(), "factors"))
+    return run.materialise(recommend(factors, interactions(log), k), "recommendations")
+
+
+def choose_als_settings(
+    spark: SparkSession, tables_dir: str, choices: Sequence[als.AlsSettings] = als.COMPARED_SETTINGS
+) -> DataFrame:
+    """Errors of several settings on training ratings set aside, and the test error of the best.
+
+    A tenth of the rated keys, chosen by their hash and the same for every setting, is set aside with
+    all its rows.  The best setting is fitted again on all training rows and kept in the run folder.
+    Of equal errors the first setting wins.
+    """
+    test = _test(spark, tables_dir)
+    run = Run(spark, "choose_als_settings")
+    train = run.materialise(holdout.exclude_holdout(_log(spark, tables_dir), test), "training_ratings")
+    aside = F.pmod(F.xxhash64("user_id", "item_id"), F.lit(10)) == 0
+    rest = als.prepare(train.where(~aside))
+    errors = [als.squared_error(als.fit(rest, x), train.where(aside)).first()["rmse"] for x in choices]
+    best = min(range(len(choices)), key=lambda i: (errors[i] is None, errors[i], i))
+    final = als.fit(als.prepare(train), choices[best], model_path=run.path("als_model"))
+    factors = als.FittedFactors.from_table(run.materialise(final.as_table(), "factors"))
+    test_error = als.squared_error(factors, test).first()["rmse"]
+    rows = [
+        (x.rank, x.max_iter, x.reg_param, error, i == best, test_error if i == best else None)
+        for i, (x, error) in enumerate(zip(choices, errors))
+    ]
+    columns = "rank int, iterations int, reg_param double, validation_rmse double, chosen boolean, test_rmse double"
+    return run.report(spark.createDataFrame(rows, columns), "settings")
+
+
+def fold_in_new_users(spark: SparkSession, tables_dir: str, cutoff: str = "2025-07-01 00:00:00+00:00") -> DataFrame:
+    """Factors of the ratings loaded before ``cutoff``, and of the users who came later.
+
+    The fitted factors stay in the run folder, so that later users need no new fit.
+    """
+    log = tables.rating_log(spark, tables_dir, [*LOG_COLUMNS, "loaded_at"]).where("rating IS NOT NULL")
+    early = F.col("loaded_at") < F.lit(cutoff).cast("timestamp")
+    run = Run(spark, "fold_in_new_users")
+    settings = als.AlsSettings()
+    fitted = run.materialise(als.fit(als.prepare(log.where(early)), settings).as_table(), "factors")
+    factors = als.FittedFactors.from_table(fitted)
+    newcomers = log.where(~early).join(factors.users, "user_id", "left_anti")
+    new = als.fold_in(factors.items, newcomers, settings.reg_param)
+    return fitted.unionByName(new.select(F.lit("new_user").alias("side"), F.col("user_id").alias("id"), "features"))
+
+
 def als_training_objective(spark: SparkSession, tables_dir: str, iterations: int = 20) -> DataFrame:
     """Objective and training RMSE after each of ``iterations`` ALS iterations.
 
