@@ -50,7 +50,12 @@ def verified(scored: DataFrame, measure: str, threshold) -> DataFrame:
 PREFIX_CELLS = 1024
 
 
-def _prefix_tokens(inter: DataFrame, measure: str, threshold) -> DataFrame:
+def degree_classes(inter: DataFrame) -> DataFrame:
+    """(user_id, dc): floor(log2) of the number of products each user rated."""
+    return user_degrees(inter).select("user_id", F.floor(F.log2(F.col("d"))).cast("int").alias("dc"))
+
+
+def prefix_tokens(inter: DataFrame, measure: str, threshold, classes: DataFrame | None = None) -> DataFrame:
     """(item_id, user_id, n) for the raters in each product's prefix; n is its set size.
 
     The global order is (degree class, hash cell, user_id): rare raters first, heavy
@@ -58,13 +63,15 @@ def _prefix_tokens(inter: DataFrame, measure: str, threshold) -> DataFrame:
     order to find the cell holding the prefix end; only inside that cell are raters
     ranked one by one.  Raters are only ever grouped by product, class and cell, so no
     task holds all raters of a product, and set sizes are sums of the cells' counts.
+
+    Any fixed order gives right prefixes.  With ``classes`` the order is that of these degree
+    classes, also for sets that have grown since; users without one count as rare.
     """
-    degrees = user_degrees(inter).select(
-        "user_id",
-        F.floor(F.log2(F.col("d"))).cast("int").alias("dc"),
-        F.pmod(F.xxhash64("user_id"), F.lit(PREFIX_CELLS)).alias("cell"),
-    )
-    tokens = inter.join(degrees, "user_id")
+    if classes is None:
+        tokens = inter.join(degree_classes(inter), "user_id")
+    else:
+        tokens = inter.join(classes, "user_id", "left").fillna(0, ["dc"])
+    tokens = tokens.withColumn("cell", F.pmod(F.xxhash64("user_id"), F.lit(PREFIX_CELLS)))
     item = Window.partitionBy("item_id")
     so_far = item.orderBy("dc", "cell").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cells = (
@@ -90,31 +97,29 @@ def _prefix_tokens(inter: DataFrame, measure: str, threshold) -> DataFrame:
 
 
 def exact_similar_pairs(
-    inter: DataFrame,
-    measure: str = "jaccard",
-    threshold=0.5,
-    touching: DataFrame | None = None,
-    block_size: int = DEFAULT_BLOCK_SIZE,
+    inter: DataFrame, measure: str = "jaccard", threshold=0.5, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
     """All pairs (item_a < item_b) reaching ``threshold`` on ``measure``, exactly.
 
-    Columns: item_a, item_b, shared, n_a, n_b, similarity.  With ``touching`` (a table
-    of item_id), only pairs with at least one product in it are produced.
+    Columns: item_a, item_b, shared, n_a, n_b, similarity.
     """
-    prefix = _prefix_tokens(inter, measure, threshold)
-    carry = ["n"]
+    cand = prefix_pairs(prefix_tokens(inter, measure, threshold), measure, threshold, block_size)
+    return verified(count_shared(cand, inter), measure, threshold)
+
+
+def prefix_pairs(prefixes: DataFrame, measure: str, threshold, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Distinct (item_a, item_b, n_a, n_b) that share a prefix token and have fitting sizes.
+
+    If ``prefixes`` has a Boolean column ``changed``, one of the two must have it.
+    """
+    carry = [c for c in ("n", "changed") if c in prefixes.columns]
 
     def condition(a, b):
         ok = th.sizes_compatible(measure, a("n"), b("n"), threshold)
-        return ok & (a("hot") | b("hot")) if touching is not None else ok
-
-    if touching is not None:
-        flags = touching.select("item_id").distinct().withColumn("hot", F.lit(True))
-        prefix = prefix.join(flags, "item_id", "left").fillna(False, ["hot"])
-        carry = ["n", "hot"]
-    cand = pairs_within_groups(prefix, ["user_id"], carry=carry, condition=condition, block_size=block_size)
-    cand = cand.select("item_a", "item_b", F.col("n_a"), F.col("n_b")).distinct()
-    return verified(count_shared(cand, inter), measure, threshold)
+        return ok & (a("changed") | b("changed")) if "changed" in carry else ok
+
+    pairs = pairs_within_groups(prefixes, ["user_id"], carry=carry, condition=condition, block_size=block_size)
+    return pairs.select("item_a", "item_b", "n_a", "n_b").distinct()
 
 
 def lsh_similar_pairs(

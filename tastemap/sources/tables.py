@@ -22,6 +22,7 @@ SCHEMAS = {
     "scorer_output": {"user_id": "bigint", "item_id": "bigint", "prediction": "double"},
     "curated_pairs": {"item_a": "bigint", "item_b": "bigint", "source": "string"},
     "rating_lines": {"file_name": "string", "line_no": "bigint", "value": "string"},
+    "file_arrivals": {"file_name": "string", "arrived_at": "timestamp"},
 }
 
 
