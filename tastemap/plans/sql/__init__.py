@@ -17,6 +17,13 @@ SAME_RESULT = {
     "stream_ingest_rating_files": "ingest_rating_files",
 }
 
+# The last line of each user and product, by the arrival of its file.
+CURRENT_RATINGS = """
+SELECT user_id, item_id, rating, ts, file_name, line_no, arrived_at
+FROM ({typed}) JOIN file_arrivals USING (file_name)
+QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY arrived_at DESC, file_name DESC, line_no DESC) = 1
+"""
+
 
 def reference_sql() -> dict[str, str]:
     """{query name: SQL text} for every query with a reference statement."""
@@ -26,4 +33,5 @@ def reference_sql() -> dict[str, str]:
             out[entry.name[: -len(".sql")]] = entry.read_text()
     for name, same in SAME_RESULT.items():
         out[name] = out[same]
+    out["stream_current_ratings_from_files"] = CURRENT_RATINGS.format(typed=out["ingest_rating_files"])
     return out

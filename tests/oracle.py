@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["rating_log", "test_ratings", "scorer_output", "curated_pairs", "rating_lines"]
+TABLES = ["rating_log", "test_ratings", "scorer_output", "curated_pairs", "rating_lines", "file_arrivals"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
