@@ -56,10 +56,16 @@ def read_quotes(text: str) -> tuple[str, list[dict], list[dict]]:
     Any passage of the first quote level outweighs all deeper ones together.
     """
     lines = []
-    for line in re.split("\r?\n", text):
+    below = 0  # level of the next line that says something or is quoted deeper
+    for line in reversed(re.split("\r?\n", text)):
         marks = MARKS.match(line)[0]
-        if not ATTRIBUTION.search(bare := line[len(marks) :]):
-            lines.append((marks.count(">"), bare))
+        level, bare = marks.count(">"), line[len(marks) :]
+        # Only a line that introduces a quote is no part of the message.
+        if below <= level or not ATTRIBUTION.search(bare):
+            lines.append((level, bare))
+        if bare.strip() or level > below:
+            below = level
+    lines.reverse()
     levels: dict[int, list[str]] = {0: []}
     has: dict[str, bool] = {}
     asks: dict[str, bool] = {}

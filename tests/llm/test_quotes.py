@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tastemap.llm import quotes
-from tastemap.llm.quotes import conversations
+from tastemap.llm.quotes import conversations, read_quotes
 
 
 def test_invented_mail_threads(spark, monkeypatch):
@@ -90,3 +90,12 @@ def test_spans_are_full_for_distant_ids(spark):
     ids = spark.range(2_500).select((F.col("id") * (1 << 20)).alias("message_id"))
     sizes = {r["span"]: r["count"] for r in quotes.spans_of(ids).groupBy("span").count().collect()}
     assert sizes == {0: 1_000, 1: 1_000, 2: 500}
+
+
+def test_own_lines_that_end_in_wrote_stay():
+    own = lambda text: read_quotes(text)[0].strip()
+    assert own("She wrote:") == "She wrote:"
+    assert own("As Kafka wrote:\nA book must be the axe.") == "As Kafka wrote:\nA book must be the axe."
+    assert own("Yes.\n\nOn Monday Ann wrote:\n\n> As Kafka wrote:\n> A book") == "Yes."
+    assert own("Yes.\nThey wrote:\n> \nShe wrote:\n") == "Yes.\nShe wrote:"
+    assert own("> a\nHe wrote:\n> b\nShe wrote:\nc") == "She wrote:\nc"
