@@ -9,6 +9,8 @@ for recall.  Every returned pair is verified exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tastemap.functions import thresholds as th
 from tastemap.operators import minhash, sets, similarity
 from tastemap.operators.components import connected_components
 from tastemap.operators.pairs import count_shared, normalise_pairs, pairs_within_groups, shared_raters, with_sizes
+from tastemap.operators.rating_vectors import similar_by_ratings
 from tastemap.plans.common import Run
 from tastemap.session import cut_lineage
 from tastemap.sources import sinks, tables
@@ -312,19 +315,63 @@ def similar_item_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return members.join(groups, "component").select(F.col("node").alias("item_id"), "group_id", "n_items")
 
 
-def similar_items_at_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All similar pairs at a loose and a strict threshold, for both measures, exactly."""
-    inter = load_interactions(spark, tables_dir)
+def similar_items_at_threshold(spark: SparkSession, tables_dir: str, thresholds: Sequence = (0.3, 0.8)) -> DataFrame:
+    """All similar pairs at each of ``thresholds``, for both measures, exactly.
+
+    The pairs at the lowest threshold hold those at all others, so each measure is joined once.
+    """
+    inter = cut_lineage(load_interactions(spark, tables_dir))
+    lowest = min(thresholds, key=th.as_fraction)
     found = None
     for measure in th.MEASURES:
-        for threshold in (0.3, 0.8):
-            pairs = similarity.exact_similar_pairs(inter, measure, threshold).select(
-                F.lit(measure).alias("measure"), F.lit(threshold).alias("threshold"), *PAIR_OUT
+        widest = cut_lineage(similarity.exact_similar_pairs(inter, measure, lowest))
+        for threshold in thresholds:
+            pairs = widest.where(th.at_least(measure, "shared", "n_a", "n_b", threshold)).select(
+                F.lit(measure).alias("measure"), F.lit(float(threshold)).alias("threshold"), *PAIR_OUT
             )
             found = pairs if found is None else found.unionByName(pairs)
     return found
 
 
+def similar_items_by_ratings(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Products that the same users rate alike, above or below their own average."""
+    return similar_by_ratings(tables.rating_log(spark, tables_dir, ["item_id", "user_id", "rating"]), threshold)
+
+
+YEARS = (("2023-01-01", "2024-01-01"), ("2024-01-01", "2025-01-01"), ("2025-01-01", "2026-01-01"), ("2023-01-01", "2026-01-01"))
+
+
+def daily_raters(log: DataFrame) -> DataFrame:
+    """Distinct (day, item_id, user_id) by UTC day of rating; undated rows are on no day."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("rated_at") / 86_400_000_000).cast("int"))
+    return log.where("rated_at IS NOT NULL").select(day.alias("day"), "item_id", "user_id").distinct()
+
+
+def similar_in_windows(daily: DataFrame, windows: Sequence[tuple[str, str]], threshold=0.5) -> DataFrame:
+    """(from_day, to_day, item_a, item_b, similarity) for ``windows`` of days, from ``daily_raters``.
+
+    to_day is excluded.  A product is a set of its own in each window, so one join serves them all.
+    """
+    date = lambda x: F.lit(x).cast("date")
+    choices = F.array(*(F.struct(date(a).alias("from_day"), date(b).alias("to_day")) for a, b in windows))
+    inside = F.filter(choices, lambda w: (w["from_day"] <= F.col("day")) & (F.col("day") < w["to_day"]))
+    rated = daily.select(F.explode(inside).alias("window"), "item_id", "user_id").distinct()
+    own = lambda c: F.struct("window", F.col(c).alias("id")).alias(c)
+    pairs = similarity.exact_similar_pairs(cut_lineage(rated.select(own("item_id"), own("user_id"))), "jaccard", threshold)
+    return pairs.select("item_a.window.*", F.col("item_a.id").alias("item_a"), F.col("item_b.id").alias("item_b"), "similarity")
+
+
+def similar_items_in_window(spark: SparkSession, tables_dir: str, windows: Sequence[tuple[str, str]] = YEARS) -> DataFrame:
+    """Products with similar raters in each window of days.
+
+    The rater sets of every day stay in the run folder, in order of days, and serve any other window.
+    """
+    run = Run(spark, "similar_items_in_window")
+    daily = daily_raters(tables.rating_log(spark, tables_dir, ["item_id", "user_id", "rated_at"]))
+    daily = run.materialise(daily.repartitionByRange("day", "item_id").sortWithinPartitions("day", "item_id"), "daily_raters")
+    return similar_in_windows(daily, windows)
+
+
 # ---------------------------------------------------------------- curated list
 
 
