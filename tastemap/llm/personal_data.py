@@ -145,9 +145,22 @@ def _spans(text: Column, matches: Column, kind: Kind, rank: int) -> Column:
             F.when(x["valid"], F.array_append(state["out"], found)).otherwise(state["out"]).alias("out"),
         )
 
-    state = f"struct<at:long,tail:string,out:array<{span}>>"
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(f"array<{span}>").alias("out"))
-    return F.aggregate(pieces, start.cast(state), lambda s, x: step(s, x).cast(state), lambda s: s["out"])
+    # Appending copies a list, so spans are gathered in blocks of about the root of their number.
+    state = lambda out: f"struct<at:long,tail:string,out:{out}>"
+    block, blocks = f"array<{span}>", f"array<array<{span}>>"
+    size = F.greatest(F.ceil(F.sqrt(F.size(matches))).cast("int"), F.lit(1))
+    starts = F.filter(F.sequence(F.lit(0), F.size(matches), size), lambda i: i < F.size(matches))
+
+    def gather(state_: Column, start: Column, all_pieces: Column) -> Column:
+        begin = F.struct(state_["at"], state_["tail"], F.array().cast(block).alias("out")).cast(state(block))
+        done = F.aggregate(F.slice(all_pieces, start + 1, size), begin, lambda s, x: step(s, x).cast(state(block)))
+        joined = F.transform(F.array(done), lambda d: F.struct(d["at"], d["tail"], F.array_append(state_["out"], d["out"]).alias("out")))
+        return joined[0].cast(state(blocks))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), F.array().cast(blocks).alias("out")).cast(state(blocks))
+    # Named once, so that the pieces are not cut again for every block.
+    found = F.transform(F.array(pieces), lambda all_: F.aggregate(starts, start, lambda s, i: gather(s, i, all_), lambda s: F.flatten(s["out"])))
+    return found[0]
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

@@ -29,8 +29,6 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_-]{24,}")
 MIN_ASSIGNED = 12
 # A random-looking token mixes cases and has this share of digits at least.
 MIN_DIGITS = 0.1
-# A value of more owners or repositories than this is a copied example.
-MAX_OWNERS, MAX_REPOSITORIES = 4, 10
 
 SPAN = "struct<kind:string,start:long,end:long,value:string>"
 
@@ -45,9 +43,12 @@ def candidates(text: str) -> list[dict]:
     found = [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     for kind, pattern in (("access", ACCESS), ("hex", HEX)):
         found += [(kind, *m.span(), m[0]) for m in pattern.finditer(text)]
-    taken = [(start, end) for _, start, end, _ in found]
+    taken = sorted((start, end) for _, start, end, _ in found)
+    at = reach = 0  # taken spans that start before a token's end, and how far they go
     for m in TOKEN.finditer(text):
-        if _random_looking(m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
+        while at < len(taken) and taken[at][0] < m.end():
+            at, reach = at + 1, max(reach, taken[at][1])
+        if reach <= m.start() and _random_looking(m[0]):
             found.append(("token", *m.span(), m[0]))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
     return [
@@ -81,11 +82,12 @@ def ownership(found: DataFrame) -> DataFrame:
     return count("repository", "repositories").join(count("owner", "owners"), "value")
 
 
-def scan_secrets(documents: DataFrame) -> DataFrame:
+def scan_secrets(documents: DataFrame, max_owners: int = 4, max_repositories: int = 10) -> DataFrame:
     """doc_id, found for every row of ``documents`` (doc_id, text, repository, owner).
 
     ``found`` lists kind, start, end, value, repositories, owners and live of each span by place.
-    live is true for values of at most ``MAX_OWNERS`` owners and ``MAX_REPOSITORIES`` repositories.
+    live is true for values of at most ``max_owners`` owners and ``max_repositories`` repositories; one
+    of more is a copied example.
     A null owner or repository is not counted.  Rows with equal ids are told apart.
     """
     texts = documents.select(
@@ -93,7 +95,7 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
     )
     scanned = stored(find_candidates(texts).withColumn("row", F.monotonically_increasing_id()), "secret_candidates")
     spans = scanned.select("row", F.inline("found")).join(ownership(scanned), "value")
-    few = (F.col("owners") <= MAX_OWNERS) & (F.col("repositories") <= MAX_REPOSITORIES)
+    few = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     spans = spans.withColumn("live", few)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     per_row = spans.groupBy("row").agg(

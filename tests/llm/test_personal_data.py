@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from tastemap.llm.personal_data import find_personal_data
 
@@ -71,3 +72,13 @@ def test_context_on_both_sides_and_across_matches(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [x.score for x in r.found] for r in find_personal_data(documents).collect()}
     assert got == {0: [1.0, 1.0], 1: [1.0], 2: [0.75], 3: [0.75]}
+
+
+def test_many_addresses_in_one_text(spark):
+    # Invented addresses; the work must follow their number, not its square.
+    n = 60_000
+    documents = spark.createDataFrame([(1, "ab@cd.ef " * n)], "doc_id long, text string")
+    began = time.time()
+    (row,) = find_personal_data(documents).selectExpr("size(found) n", "element_at(found, -1) last").collect()
+    assert (row.n, row["last"].start, row["last"].end) == (n, 9 * (n - 1), 9 * n - 1)
+    assert time.time() - began < 60
