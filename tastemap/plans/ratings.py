@@ -8,6 +8,7 @@ iterations, regularisation 0.5, fixed seed), score the test keys and evaluate th
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -216,6 +217,38 @@ def fold_in_new_users(spark: SparkSession, tables_dir: str, cutoff: str = "2025-
     return fitted.unionByName(new.select(F.lit("new_user").alias("side"), F.col("user_id").alias("id"), "features"))
 
 
+QUARTERS = (("2025-01-01", "2025-04-01"), ("2025-04-01", "2025-07-01"), ("2025-07-01", "2025-10-01"), ("2025-10-01", "2026-01-01"))
+
+
+def backtest_als(spark: SparkSession, tables_dir: str, periods: Sequence[tuple[str, str]] = QUARTERS) -> DataFrame:
+    """Errors of the factor model as it would have run: fitted before each period, judged by its new ratings.
+
+    Periods are UTC days, the last one excluded.  A rating is new if its user and product had none
+    together before the period; it is cold if one of them had none at all.
+    """
+    run = Run(spark, "backtest_als")
+    log = tables.rating_log(spark, tables_dir, [*LOG_COLUMNS, "loaded_at"]).where("rating IS NOT NULL")
+    # In order of arrival, so that a period's training rows are the first files.
+    log = run.materialise(log.repartitionByRange("loaded_at").sortWithinPartitions("loaded_at"), "ratings")
+    midnight = lambda day: F.lit(f"{day} 00:00:00+00:00").cast("timestamp")
+    rows = []
+    for start, end in periods:
+        train = log.where(F.col("loaded_at") < midnight(start))
+        later = log.where((F.col("loaded_at") >= midnight(start)) & (F.col("loaded_at") < midnight(end)))
+        test = run.materialise(later.join(train.select(*als.KEY).distinct(), als.KEY, "left_anti"), f"new_ratings_{start}")
+        n_train, mean = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
+        scored = test.withColumn("prediction", F.lit(None).cast("double")).limit(0)
+        if n_train:
+            scored = run.materialise(evaluate.join_actuals(test, als.predict(als.fit(als.prepare(train)), test)), f"scored_{start}")
+        errors = evaluate.prediction_rmse(evaluate.rescale_predictions(scored)).first()
+        from_mean = F.col("rating") - F.lit(mean).cast("double")
+        rmse_mean = scored.agg(F.sqrt(F.avg(from_mean * from_mean))).first()[0]
+        n_test = test.count()
+        rows.append((dt.date.fromisoformat(start), n_train, n_test, errors["n_scored"], n_test - errors["n_scored"], errors["rmse_scaled"], errors["rmse_raw"], rmse_mean))
+    columns = "period_start date, n_train long, n_test long, n_scored long, n_cold long, rmse_scaled double, rmse_raw double, rmse_mean double"
+    return run.report(spark.createDataFrame(rows, columns), "backtest")
+
+
 def als_training_objective(spark: SparkSession, tables_dir: str, iterations: int = 20) -> DataFrame:
     """Objective and training RMSE after each of ``iterations`` ALS iterations.
 

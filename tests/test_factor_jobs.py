@@ -100,3 +100,22 @@ def test_test_ratings_never_influence_the_choice(spark, tmp_path):
         assert [r.test_rmse is None for r in sorted(table, key=lambda r: r.reg_param)] == [False, True]
     errors = [[round(r.validation_rmse, 4) for r in sorted(table, key=lambda r: r.reg_param)] for table in tables]
     assert errors[0] == errors[1] and errors[0][0] < errors[0][1]
+
+
+def test_later_ratings_never_change_a_period(spark, tmp_path):
+    rows = random_log(rows=500)
+    periods = (("2025-01-01", "2025-02-01"), ("2025-06-01", "2025-09-01"))
+    whole, cut = (
+        {str(r.period_start): r for r in ratings.backtest_als(spark, write_log(spark, tmp_path / name, some), periods).collect()}
+        for name, some in (("all", rows), ("cut", [r for r in rows if r[4] < "2025-09-01"]))
+    )
+    first, second = whole["2025-01-01"], whole["2025-06-01"]
+    assert (first.n_train, first.n_scored, first.rmse_raw, first.rmse_mean) == (0, 0, None, None) and first.n_cold == first.n_test > 0
+    early = [r for r in rows if r[2] is not None and r[4] < "2025-06-01"]
+    keys, users, items = {r[:2] for r in early}, {r[0] for r in early}, {r[1] for r in early}
+    new = [r for r in rows if r[2] is not None and "2025-06-01" <= r[4] < "2025-09-01" and r[:2] not in keys]
+    known = [r for r in new if r[0] in users and r[1] in items]
+    assert (second.n_train, second.n_test, second.n_scored, second.n_cold) == (len(early), len(new), len(known), len(new) - len(known))
+    mean = np.mean([r[2] for r in early])
+    assert abs(second.rmse_mean - np.sqrt(np.mean([(r[2] - mean) ** 2 for r in known]))) < 1e-9
+    assert second[:5] == cut["2025-06-01"][:5] and abs(second.rmse_raw - cut["2025-06-01"].rmse_raw) < 1e-4
