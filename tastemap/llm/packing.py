@@ -1,8 +1,9 @@
 """Pack documents into training sequences of several permitted lengths.
 
 Pieces are placed from long to short, each into the open sequence with the least room that still
-takes it.  If none does, a new sequence is opened at the length that costs least per word it can
-still be filled with; at the end each sequence shrinks to the shortest length that holds it.
+takes it.  If none does, a new sequence is opened.  For each length it is tried how full the pieces still
+to be placed would make it, and the length that costs least for each of these words is opened.  At the end
+each sequence shrinks to the shortest length that holds it.
 
 Documents are dealt over shards of bounded size, and each shard is packed by one task.
 """
@@ -10,6 +11,7 @@ Documents are dealt over shards of bounded size, and each shard is packed by one
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,37 +21,63 @@ from pyspark.sql import functions as F
 
 from tastemap.llm.words import split_words
 
-# Permitted sequence lengths in words, and what a sequence costs besides its length.
+# Permitted sequence lengths in words.
 LENGTHS = (512, 1024, 2048, 4096)
-OVERHEAD = 64
+# At this length attention, which grows with the square, costs as much as everything else.
+ATTENTION = 16384
 SHARD_BYTES = 16 << 20
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
+def cost(length: int) -> float:
+    """What training on a sequence costs, in words of a short one."""
+    return length + length * length / ATTENTION
+
+
+class _Waiting:
+    """Sizes of the pieces that are not placed yet."""
+
+    def __init__(self, sizes: Sequence[int]):
+        self.number = Counter(sizes)
+        self.present = sum(1 << size for size in self.number)
+
+    def take(self, size: int) -> None:
+        self.number[size] -= 1
+        if not self.number[size]:
+            self.present ^= 1 << size
+
+    def fill(self, room: int) -> int:
+        """Words in a sequence of ``room`` that always takes the longest piece that still fits."""
+        left, below = room, room + 1
+        while size := (self.present & ((1 << min(left + 1, below)) - 1)).bit_length():
+            below = size - 1
+            left -= below * min(left // below, self.number[below])
+        return room - left
+
+
 def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[int], list[int]]:
-    """Sequence number of every piece, and each sequence's length; no size exceeds the longest."""
+    """Sequence number of every piece, and each sequence's length; sizes are 1 to the longest length."""
     lengths = sorted(lengths)
     order = sorted(range(len(sizes)), key=lambda i: -sizes[i])
-    left = sum(sizes)
-    placed, filled, opened = [0] * len(sizes), [], []
+    waiting = _Waiting(sizes)
+    placed, filled = [0] * len(sizes), []
     by_room: list[list[int]] = [[] for _ in range(lengths[-1] + 1)]
     rooms = 0  # bit r is set if some sequence has room for r more words
     for i in order:
         size = sizes[i]
+        waiting.take(size)
         if fitting := rooms >> size:
             room = size + (fitting & -fitting).bit_length() - 1
             target = by_room[room].pop()
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
-            room = min((x for x in lengths if x >= size), key=lambda x: ((x + OVERHEAD) / min(x, left), x))
-            target = len(opened)
-            opened.append(room)
+            room = min((x for x in lengths if x >= size), key=lambda x: (cost(x) / (size + waiting.fill(x - size)), x))
+            target = len(filled)
             filled.append(0)
         placed[i] = target
         filled[target] += size
-        left -= size
         if room > size:
             by_room[room - size].append(target)
             rooms |= 1 << (room - size)

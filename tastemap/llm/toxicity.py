@@ -103,9 +103,10 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
     rows = stored(rows.mapInArrow(_training_features, "doc_id long, toxic int, features array<int>"), "toxicity_rows")
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled)
         order = np.argsort(mix(table["doc_id"].to_numpy().astype(np.uint64)), kind="stable")
         lists = [table["features"][int(i)].values.to_numpy() for i in order]
         model = fit_ftrl(lists, table["toxic"].to_numpy()[order])

@@ -4,7 +4,7 @@ import random
 from collections import defaultdict
 
 from tastemap.llm import packing
-from tastemap.llm.packing import pack, pack_documents
+from tastemap.llm.packing import LENGTHS, cost, pack, pack_documents
 
 
 def test_pack_fills_and_shrinks():
@@ -38,3 +38,43 @@ def test_round_trip(spark, monkeypatch):
     assert back == {doc: text for doc, text in rows if doc is not None and text and text.encode().split()}
     assert len([1 for doc, _ in pieces if doc is None]) == 2
     assert pack_documents(documents.limit(0)).count() == 0
+
+
+def total(lengths) -> float:
+    return sum(map(cost, lengths))
+
+
+def cheapest(sizes, lengths) -> float:
+    """Cost of the best packing, from all ways to part the pieces."""
+    best = [float("inf")]
+
+    def place(i, groups):
+        if i == len(sizes):
+            best[0] = min(best[0], total(next(x for x in lengths if x >= g) for g in groups))
+            return
+        for g in range(len(groups)):
+            if groups[g] + sizes[i] <= lengths[-1]:
+                place(i + 1, [*groups[:g], groups[g] + sizes[i], *groups[g + 1 :]])
+        place(i + 1, [*groups, sizes[i]])
+
+    place(0, [])
+    return best[0]
+
+
+def test_close_to_the_best_packing():
+    rng = random.Random(9)
+    ratios = []
+    for _ in range(60):
+        sizes = [rng.choice([100, 300, 500, 900, 1500, 3000]) + rng.randint(0, 90) for _ in range(rng.randint(1, 7))]
+        ratios.append(total(pack(sizes)[1]) / cheapest(sizes, LENGTHS))
+    assert min(ratios) >= 1 - 1e-9 and max(ratios) < 1.5 and sum(ratios) / len(ratios) < 1.08
+
+
+def test_several_lengths_cost_less_than_one():
+    rng = random.Random(10)
+    sizes = [rng.choice([rng.randint(20, 500), rng.randint(600, 1000), rng.randint(1200, 3500)]) for _ in range(3000)]
+    _, lengths = pack(sizes)
+    _, longest = pack(sizes, LENGTHS[-1:])
+    assert total(lengths) < total(longest)
+    assert set(lengths) == set(LENGTHS)
+    assert sum(lengths) < 1.03 * sum(sizes)
