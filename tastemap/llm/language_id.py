@@ -53,20 +53,19 @@ def profiles(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Unit-length profiles of some texts at a time, and whether each text has a letter."""
     for low in range(0, len(texts), 256):
         group = texts.slice(low, 256)
-        points = np.frombuffer("\0".join(x or "" for x in group.to_pylist()).encode("utf-32-le"), dtype=np.uint32)
+        # With a gap on either side, so that the runs of a text begin and end inside it.
+        points = np.frombuffer("".join(f" {x or ''} " for x in group.to_pylist()).encode("utf-32-le"), dtype=np.uint32)
+        rows = np.repeat(np.arange(len(group)), pc.fill_null(pc.utf8_length(group), 0).to_numpy(zero_copy_only=False) + 2)
         symbols = _symbols()[points].astype(np.int32)
-        rows = np.cumsum(points == 0)
-        if len(group) != (rows[-1] + 1 if len(rows) else 1):  # a text has a zero character of its own
-            sizes = pc.fill_null(pc.utf8_length(group), 0).to_numpy(zero_copy_only=False)
-            rows = np.repeat(np.arange(len(group)), sizes + 1)[: len(points)]
         letters = np.bincount(rows[symbols > 0], minlength=len(group)) > 0
         # One gap stands for any number of other characters in a row.
         used = np.append(True, (symbols[1:] > 0) | (symbols[:-1] > 0) | (rows[1:] != rows[:-1]))[: len(symbols)]
         symbols, rows = symbols[used], rows[used]
         out = np.zeros((len(group), DIMENSIONS), dtype=np.float32)
         if len(symbols) >= RUN:
-            runs = sum(symbols[i : len(symbols) - RUN + 1 + i] * SYMBOLS**i for i in range(RUN))
-            rows = rows[: len(runs)]
+            inside = rows[: 1 - RUN] == rows[RUN - 1 :]
+            runs = sum(symbols[i : len(symbols) - RUN + 1 + i] * SYMBOLS**i for i in range(RUN))[inside]
+            rows = rows[: 1 - RUN][inside]
             seen = np.zeros(SYMBOLS**RUN, dtype=bool)
             seen[runs] = True
             distinct = np.flatnonzero(seen)

@@ -1,6 +1,27 @@
 from __future__ import annotations
 
-from tastemap.llm.language_id import document_languages, identify, learn_prototypes
+import numpy as np
+import pyarrow as pa
+
+from tastemap.llm.language_id import DIMENSIONS, SYMBOLS, document_languages, identify, learn_prototypes, profiles
+
+
+def plain_profile(text):
+    """Sum of the bound vectors of every three letters, one at a time; a to z and blanks only."""
+    vectors = np.random.RandomState(7).choice(np.array([-1, 1], dtype=np.float32), (SYMBOLS, DIMENSIONS))
+    codes = [ord(c) - 96 if c != " " else 0 for c in f" {' '.join(text.split())} "]
+    total = np.zeros(DIMENSIONS)
+    for a, b, c in zip(codes, codes[1:], codes[2:]):
+        total += vectors[a] * np.roll(vectors[b], 1) * np.roll(vectors[c], 2)
+    return total / np.linalg.norm(total)
+
+
+def test_profiles_equal_a_plain_sum_whatever_the_neighbours():
+    texts = ["the cat", "a", "le chat et les chiens", "the   cat", "zebra " * 300]
+    alone = [next(profiles(pa.array([text])))[0][0] for text in texts]
+    together = next(profiles(pa.array([*texts, None, ""])))[0]
+    for text, one, other in zip(texts, alone, together):
+        assert np.allclose(one, plain_profile(text), atol=1e-5) and np.allclose(one, other, atol=1e-5)
 
 
 def test_odd_rows(spark):

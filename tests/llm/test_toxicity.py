@@ -1,11 +1,43 @@
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 
-from tastemap.llm.toxicity import fit_ftrl, score, text_features, toxicity_scores, train
+from tastemap.llm.toxicity import ALPHA, BETA, EPOCHS, L1, L2, fit_ftrl, score, text_features, toxicity_scores, train
+
+
+def plain_ftrl(rows, labels):
+    """The published algorithm, one coordinate at a time."""
+    z, n, bias, bias_n = {}, {}, 0.0, 0.0
+
+    def weight(i):
+        if abs(z.get(i, 0.0)) <= L1:
+            return 0.0
+        return -(z[i] - math.copysign(L1, z[i])) / ((BETA + math.sqrt(n[i])) / ALPHA + L2)
+
+    for _ in range(EPOCHS):
+        for row, label in zip(rows, labels):
+            w = {i: weight(i) for i in row.tolist()}
+            gradient = 1 / (1 + math.exp(-bias - sum(w.values()))) - label
+            for i in w:
+                rate = (math.sqrt(n.get(i, 0.0) + gradient**2) - math.sqrt(n.get(i, 0.0))) / ALPHA
+                z[i] = z.get(i, 0.0) + gradient - rate * w[i]
+                n[i] = n.get(i, 0.0) + gradient**2
+            bias_n += gradient**2
+            bias -= ALPHA / (BETA + math.sqrt(bias_n)) * gradient
+    return bias, {i: weight(i) for i in z if weight(i)}
+
+
+def test_ftrl_equals_a_plain_loop():
+    rng = np.random.default_rng(3)
+    labels = rng.integers(0, 2, 300)
+    rows = [np.unique(np.append(rng.integers(10, 200, 15), [5, 6] if y else [8])).astype(np.int32) for y in labels]
+    model, (bias, weights) = fit_ftrl(rows, labels), plain_ftrl(rows, labels)
+    assert abs(model.bias - bias) < 1e-9 and len(weights) >= 3
+    assert dict(zip(model.features.tolist(), model.weights.round(9).tolist())) == {i: round(w, 9) for i, w in sorted(weights.items())}
 
 
 def test_features_of_words_pairs_and_skips():
