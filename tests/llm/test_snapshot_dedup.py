@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.llm import fuse_filter, snapshot_dedup
-from tastemap.llm.snapshot_dedup import exact_duplicates, older_half
+from tastemap.llm.snapshot_dedup import exact_duplicates, older_half, open_snapshot, store_snapshot
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 10, 1000, 50_000])
@@ -50,3 +50,18 @@ def test_odd_rows(spark):
     assert got == [(3, 3, 2, True), (3, 3, 2, True), (7, 7, 2, True), (None, 7, 2, False), (None, None, 1, True)]
     none = documents.limit(0)
     assert exact_duplicates(none, older_half(none)).count() == 0
+
+
+def test_a_stored_snapshot_serves_every_batch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshot_dedup, "KEYS_PER_SHARD", 10)
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    old = [(i, f"t{i % 30}") for i in range(50)]
+    store_snapshot(frame(old), f"{tmp_path}/snapshot")
+
+    def no_build(keys):
+        raise AssertionError("a filter was built again")
+
+    monkeypatch.setattr(fuse_filter, "build", no_build)
+    for batch in ([(60, "t3"), (61, "new"), (62, "new")], [(100 + i, f"t{i}") for i in range(400)]):
+        got = exact_duplicates(frame(old + batch), F.col("doc_id") < 50, open_snapshot(spark, f"{tmp_path}/snapshot")).collect()
+        assert {r.doc_id: tuple(r)[1:] for r in got} == brute_force(old + batch)
