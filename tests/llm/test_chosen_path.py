@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 
 from tastemap.llm import chosen_path
-from tastemap.llm.chosen_path import near_duplicate_links
+from tastemap.llm.chosen_path import near_duplicate_classes, near_duplicate_links
 
 
 def brute_force(rows):
@@ -52,6 +52,8 @@ def test_equals_brute_force(spark, monkeypatch):
         documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
         got = near_duplicate_links(documents, recall=0.999999).collect()
         assert {r.doc_id: (r.class_id, r.n_links) for r in got} == want
+        got = near_duplicate_classes(documents, recall=0.999999).collect()
+        assert {r.doc_id: r.class_id for r in got} == {doc: found for doc, (found, _) in want.items()}
 
 
 def test_repeated_rows_null_ids_and_empty_table(spark):
@@ -60,3 +62,25 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted(near_duplicate_links(documents).collect(), key=str)
     assert [tuple(r) for r in got] == [(1, 2, 2), (1, 2, 2), (2, 2, 2), (None, None, 0)]
     assert near_duplicate_links(documents.limit(0)).count() == 0
+    got = sorted(near_duplicate_classes(documents).collect(), key=str)
+    assert [tuple(r) for r in got] == [(1, 2), (1, 2), (2, 2), (None, None)]
+    assert near_duplicate_classes(documents.limit(0)).count() == 0
+
+
+def test_large_part_of_several_classes(spark, monkeypatch):
+    """Chains of texts that share a long beginning: neighbours are linked, their ends are not."""
+    monkeypatch.setattr(chosen_path, "PART_SIZE", 3)
+    monkeypatch.setattr(chosen_path, "BLOCK", 4)
+    monkeypatch.setattr(chosen_path, "HUBS", 1)
+    monkeypatch.setattr(chosen_path, "BLOCK_SHINGLES", 500)
+    words = [f"w{i}" for i in range(400)]
+    rows = [
+        (chain * 100 + step, " ".join(words[:60] + [f"c{chain}"] * 1 + words[100 + 4 * step + 150 * chain :][:40]))
+        for chain in range(2)
+        for step in range(12)
+    ]
+    want = {doc: found for doc, (found, _) in brute_force(rows).items()}
+    assert len(set(want.values())) > 1
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicate_classes(documents, recall=0.999999).collect()
+    assert {r.doc_id: r.class_id for r in got} == want
