@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastemap.llm.chosen_path import near_duplicate_links
+from tastemap.llm.chosen_path import near_duplicate_classes
 from tastemap.llm.decontamination import contained_items
 from tastemap.llm.packing import pack_documents
 from tastemap.llm.snapshot_dedup import exact_duplicates, older_half
@@ -37,7 +37,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the latest, of each group linked by nearly the same shingles."""
-    return _without(docs, near_duplicate_links(docs).where("doc_id != class_id"))
+    return _without(docs, near_duplicate_classes(docs).where("doc_id != class_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
