@@ -33,8 +33,8 @@ class Run:
         return self.spark.read.parquet(path)
 
     def report(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a small report table and log its rows."""
+        """Write a report of a few rows and log them."""
         table = self.materialise(df, name)
-        for row in table.limit(20).collect():
+        for row in table.collect():
             log.info("%s %s: %s", self.job, name, row.asDict())
         return table
