@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators import evaluate, sets, similarity
+from tastemap.operators.pairs import pairs_within_groups
 from tastemap.plans import ratings
 from tastemap.sources import tables
 
@@ -89,3 +91,25 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, data_root, log)
     ):
         plan = _plan(df)
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("measure", ["jaccard", "cosine"])
+def test_outlines_drop_unlike_products_before_counting(spark, measure):
+    # Made up for the test: products that share a rater or two by chance, and some editions.
+    rng = random.Random(5)
+    raters = {i: set(rng.sample(range(400), rng.randint(1, 40))) for i in range(150)}
+    raters |= {1000 + i: set(list(raters[i])[: len(raters[i]) * 3 // 4 + 1]) for i in range(20)}
+    inter = spark.createDataFrame([(i, u) for i, users in raters.items() for u in users], "item_id long, user_id long")
+    share = {(a, b): len(raters[a] & raters[b]) for a in raters for b in raters if a < b and raters[a] & raters[b]}
+    if measure == "jaccard":
+        want = {(a, b) for (a, b), k in share.items() if 3 * k >= len(raters[a]) + len(raters[b])}
+    else:
+        want = {(a, b) for (a, b), k in share.items() if 4 * k * k >= len(raters[a]) * len(raters[b])}
+
+    tokens = inter.join(similarity.outlines(inter), "item_id")
+    condition = similarity.may_reach(measure, 0.5)
+    met = pairs_within_groups(tokens, ["user_id"], carry=["n", *similarity.OUTLINE], condition=condition)
+    counted = {(r.item_a, r.item_b) for r in met.select("item_a", "item_b").distinct().collect()}
+    assert want <= counted
+    assert len(counted) < len(want) + len(share) // 20
+    assert {(r.item_a, r.item_b) for r in similarity.exact_similar_pairs(inter, measure).collect()} == want
