@@ -18,7 +18,7 @@ product's raters in one task: ranks are resolved inside (product, degree class,
 groups.
 
 LSH join.  Products are bucketed by bands of their MinHash signature; products sharing
-a bucket become candidates.  Identical rater sets always have identical signatures, so
+a bucket become candidates unless their outlines rule them out.  Identical rater sets always have identical signatures, so
 they are always found.
 """
 
@@ -31,7 +31,8 @@ from pyspark.sql.window import Window
 from tastemap.functions import thresholds as th
 from tastemap.operators import minhash
 from tastemap.operators.pairs import DEFAULT_BLOCK_SIZE, count_shared, pairs_within_groups, shared_raters
-from tastemap.operators.sets import item_sizes, user_degrees
+from tastemap.operators.sets import user_degrees
+from tastemap.session import cut_lineage
 
 PAIR_COLUMNS = ["item_a", "item_b", "shared", "n_a", "n_b", "similarity"]
 
@@ -183,16 +184,23 @@ def lsh_similar_pairs(
     share a bucket are missed; returned pairs are always correct.
     """
     layout = minhash.banding_for(measure, family, bands, rows, threshold=float(th.as_fraction(threshold)))
-    sizes = item_sizes(inter)
-    sigs = minhash.minhash_signatures(inter, layout.length, family, seed)
-    bands_df = minhash.lsh_bands(sigs, layout.rows, layout.n_bands).join(sizes, "item_id")
-    cand = minhash.candidate_pairs(
-        bands_df,
-        carry=["n"],
-        condition=lambda a, b: th.sizes_compatible(measure, a("n"), b("n"), threshold),
+    sigs = cut_lineage(minhash.minhash_signatures(inter, layout.length, family, seed))
+    # Equal signatures meet in every band; one meeting is enough, so they carry no ``twin`` in the first.
+    signature = sigs.select("item_id", F.xxhash64("signature").alias("twin"))
+    buckets = (
+        minhash.lsh_bands(sigs, layout.rows, layout.n_bands)
+        .join(outlines(inter).join(signature, "item_id"), "item_id")
+        .select("item_id", F.xxhash64("band", "band_key").alias("bucket"), F.when(F.col("band") > 0, F.col("twin")).alias("twin"), "n", *OUTLINE)
+    )
+    reach = may_reach(measure, threshold)
+    cand = pairs_within_groups(
+        buckets,
+        ["bucket"],
+        carry=["n", "twin", *OUTLINE],
+        condition=lambda a, b: F.coalesce(a("twin") != b("twin"), F.lit(True)) & reach(a, b),
         block_size=block_size,
     )
-    return verified(count_shared(cand.select("item_a", "item_b", "n_a", "n_b"), inter), measure, threshold)
+    return verified(count_shared(cand.select("item_a", "item_b", "n_a", "n_b").distinct(), inter), measure, threshold)
 
 
 def precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:

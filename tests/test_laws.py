@@ -93,12 +93,16 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, data_root, log)
         assert "EvalPython" not in plan and "CartesianProduct" not in plan
 
 
-@pytest.mark.parametrize("measure", ["jaccard", "cosine"])
-def test_outlines_drop_unlike_products_before_counting(spark, measure):
+def _raters_with_editions():
     # Made up for the test: products that share a rater or two by chance, and some editions.
     rng = random.Random(5)
     raters = {i: set(rng.sample(range(400), rng.randint(1, 40))) for i in range(150)}
-    raters |= {1000 + i: set(list(raters[i])[: len(raters[i]) * 3 // 4 + 1]) for i in range(20)}
+    return raters | {1000 + i: set(list(raters[i])[: len(raters[i]) * 3 // 4 + 1]) for i in range(20)}
+
+
+@pytest.mark.parametrize("measure", ["jaccard", "cosine"])
+def test_outlines_drop_unlike_products_before_counting(spark, measure):
+    raters = _raters_with_editions()
     inter = spark.createDataFrame([(i, u) for i, users in raters.items() for u in users], "item_id long, user_id long")
     share = {(a, b): len(raters[a] & raters[b]) for a in raters for b in raters if a < b and raters[a] & raters[b]}
     if measure == "jaccard":
@@ -113,3 +117,14 @@ def test_outlines_drop_unlike_products_before_counting(spark, measure):
     assert want <= counted
     assert len(counted) < len(want) + len(share) // 20
     assert {(r.item_a, r.item_b) for r in similarity.exact_similar_pairs(inter, measure).collect()} == want
+
+
+def test_lsh_counts_shared_raters_of_likely_pairs_only(spark, monkeypatch):
+    rows = [(i, u) for i, users in _raters_with_editions().items() for u in users]
+    inter = spark.createDataFrame(rows, "item_id long, user_id long")
+    counted = []
+    count_shared = similarity.count_shared
+    monkeypatch.setattr(similarity, "count_shared", lambda pairs, known: counted.append(pairs) or count_shared(pairs, known))
+    found = similarity.lsh_similar_pairs(inter, "cosine").count()
+    assert found >= 20
+    assert counted[0].count() <= 2 * found
