@@ -8,9 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tastemap.operators import evaluate, sets, similarity
+from tastemap.operators import evaluate, pairs, sets, similarity
 from tastemap.operators.pairs import pairs_within_groups
 from tastemap.plans import ratings
+from tastemap.plans import similarity as similarity_jobs
 from tastemap.sources import tables
 
 
@@ -128,3 +129,18 @@ def test_lsh_counts_shared_raters_of_likely_pairs_only(spark, monkeypatch):
     found = similarity.lsh_similar_pairs(inter, "cosine").count()
     assert found >= 20
     assert counted[0].count() <= 2 * found
+
+
+def test_banding_quality_scores_no_unlike_candidates(spark, tmp_path, monkeypatch):
+    rows = [(u, i, 4.0) for i, users in _raters_with_editions().items() for u in users]
+    log = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    log.write.parquet(str(tmp_path / "rating_log.parquet"))
+    inter = sets.interactions(log)
+    exact = similarity.exact_similar_pairs(inter, "jaccard").count()
+    found = similarity.lsh_similar_pairs(inter, "jaccard").count()
+    counted = []
+    monkeypatch.setattr(pairs, "_count_shared", lambda *a, **k: counted.append(a))
+    row = similarity_jobs.lsh_quality_affine(spark, str(tmp_path)).where("measure = 'jaccard'").first()
+    assert (row.found, row.exact) == (found, exact)
+    assert row.candidates > found
+    assert not counted
