@@ -72,6 +72,17 @@ def test_blocks_do_not_follow_the_shuffle_settings(spark):
     assert [als.factor_blocks(n) for n in (0, 10**8, 10**12)] == [10, 100, 400]
 
 
+def test_few_product_blocks_receive_the_users_factors(spark, monkeypatch):
+    used = []
+    plain = als.ALS
+    monkeypatch.setattr(als, "ALS", lambda **settings: used.append(settings) or plain(**settings))
+    frame = spark.createDataFrame([r[:3] for r in random_log() if r[2]], "user_id long, item_id long, rating double")
+    als.fit(als.prepare(frame), als.AlsSettings(max_iter=1))
+    als.fit(als.prepare(frame), als.AlsSettings(max_iter=1, blocks=3))
+    assert [(x["numUserBlocks"], x["numItemBlocks"]) for x in used] == [(10, 4), (3, 3)]
+    assert [als.product_blocks(n) for n in (0, 10**8, 10**9, 10**12)] == [4, 4, 40, 400]
+
+
 def test_new_users_get_least_squares_factors(spark, tmp_path):
     rows = random_log() + [(5, 7, 3.0, None, "2025-10-01 00:00:00"), (6, 999, 3.0, None, "2025-10-01 00:00:00")]
     rows += [(8, r[1], 4.0, None, "2025-11-01 00:00:00") for r in rows[:30]]
