@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemap.operators import als
+from tastemap.operators import recommend as recommend_module
 from tastemap.operators.recommend import recommend
 from tastemap.plans import ratings
 
@@ -46,6 +47,25 @@ def test_recommendations_equal_a_plain_ranking(spark, block):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_search_ends_once_shorter_vectors_cannot_win(spark, monkeypatch):
+    searched = []
+    plain = recommend_module._best_pairs
+
+    def noted(factors, *rest):
+        searched.append((factors.users.count(), factors.items.count()))
+        return plain(factors, *rest)
+
+    monkeypatch.setattr(recommend_module, "_best_pairs", noted)
+    frame = lambda table, name: spark.createDataFrame(table, f"{name} long, features array<double>")
+    users = frame([(u, [1.0 + u, 0.0]) for u in range(6)], "user_id")
+    items = frame([(i, [1.0 + i, 0.0]) for i in range(40)], "item_id")
+    # User 0 has rated the longest products, so only this user needs the next ones.
+    rated = spark.createDataFrame([(0, i) for i in range(36, 40)], "user_id long, item_id long")
+    got = {(r.user_id, r.rank): r.item_id for r in recommend(als.FittedFactors(users, items), rated, 2, 4).collect()}
+    assert got == {(u, rank): (36 if u == 0 else 40) - rank for u in range(6) for rank in (1, 2)}
+    assert searched == [(6, 4), (1, 8)]
+
+
 def test_recommended_products_are_unrated(spark, tmp_path):
     rows = random_log()
     got = ratings.recommend_unrated_items(spark, write_log(spark, tmp_path, rows), k=4).collect()
