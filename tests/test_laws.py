@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tastemap.operators import evaluate, pairs, sets, similarity
+from tastemap.operators import evaluate, minhash, pairs, sets, similarity
 from tastemap.operators.pairs import pairs_within_groups
 from tastemap.plans import ratings
 from tastemap.plans import similarity as similarity_jobs
@@ -144,3 +144,15 @@ def test_banding_quality_scores_no_unlike_candidates(spark, tmp_path, monkeypatc
     assert (row.found, row.exact) == (found, exact)
     assert row.candidates > found
     assert not counted
+
+
+def test_pairs_of_hot_buckets_are_never_shuffled(spark):
+    # Few different values, so that most products meet, many of them in several bands.
+    signatures = spark.range(60).selectExpr("id AS item_id", "transform(sequence(0, 6), j -> pmod(xxhash64(id, j), 2)) AS signature").cache()
+    layout = minhash.Banding("cyclic", 3, 2)
+    got = minhash.pairs_at_first_band(signatures, layout, block_size=8)
+    want = minhash.candidate_pairs(minhash.lsh_bands(signatures, layout.rows, layout.n_bands))
+    rows = sorted(tuple(r) for r in got.collect())
+    assert rows == sorted(tuple(r) for r in want.collect()) and {r[2] for r in rows} >= {1, 2, 3}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan.split("Join")[0]
