@@ -156,3 +156,17 @@ def test_pairs_of_hot_buckets_are_never_shuffled(spark):
     assert rows == sorted(tuple(r) for r in want.collect()) and {r[2] for r in rows} >= {1, 2, 3}
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan.split("Join")[0]
+
+
+def test_candidates_of_full_buckets_are_counted_without_pairs(spark, monkeypatch):
+    # Most values are equal, so nearly all products are in one bucket of each band.
+    value = "if(pmod(xxhash64(id, j), 5) < 4, 9, pmod(xxhash64(j, id), 3))"
+    signatures = spark.range(80).selectExpr("id AS item_id", f"transform(sequence(0, 6), j -> {value}) AS signature").cache()
+    joined = []
+    plain = minhash.pairs_within_groups
+    monkeypatch.setattr(minhash, "pairs_within_groups", lambda *a, **k: joined.append(plain(*a, **k)) or joined[-1])
+    for layout in (minhash.Banding("cyclic", 3, 2), minhash.Banding("cyclic", 2, 3)):
+        want = minhash.candidate_pairs(minhash.lsh_bands(signatures, layout.rows, layout.n_bands)).count()
+        assert minhash.count_candidates(signatures, layout, block_size=8).first().candidates == want > 1000
+        assert joined[-1].count() < want // 10
+    assert minhash.count_candidates(signatures.limit(0), layout).first().candidates == 0
