@@ -88,13 +88,24 @@ def drop_header_lines(lines: DataFrame) -> DataFrame:
     return joined.where(keep).select("file_name", "line_no", "value", "kind")
 
 
+def _with_once(rows: DataFrame, **columns) -> DataFrame:
+    """Add columns that are computed once a row, however many expressions use them.
+
+    Spark puts the expression of a plain column into each place that uses it, and a line would be
+    split again for every test of every field.  It doesn't do so with the rows of an array.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
 def classify_lines(body: DataFrame) -> DataFrame:
     """Parse header-free lines: typed fields plus ``reason`` (null when usable)."""
-    f = tx.fields(F.col("value"))
+    f = F.col("_fields")
     nf = F.size(f)
-    f0, f1, f2, f3 = (tx.field(f, i) for i in range(4))
-    uid, iid = tx.parse_id(f0), tx.parse_id(f1)
-    rating = tx.parse_rating(f2)
+    body = _with_once(body, _fields=tx.fields(F.col("value")))
+    body = _with_once(
+        body, _user=tx.parse_id(tx.field(f, 0)), _item=tx.parse_id(tx.field(f, 1)), _rating=tx.parse_rating(tx.field(f, 2))
+    )
+    uid, iid, rating = F.col("_user"), F.col("_item"), F.col("_rating")
     kind = F.col("kind")
     count_ok = (
         F.when(kind == "train", nf == FIELD_RULES["train"])
@@ -117,7 +128,7 @@ def classify_lines(body: DataFrame) -> DataFrame:
         uid.alias("id_1"),
         iid.alias("id_2"),
         rating.alias("rating"),
-        F.when(kind == "train", f3).alias("ts"),
+        F.when(kind == "train", tx.field(f, 3)).alias("ts"),
     )
 
 
@@ -151,8 +162,8 @@ def read_similarity_input(lines: DataFrame) -> DataFrame:
     The similarity jobs only read fields 1 and 2, so rows with a missing or malformed
     rating or time still count.
     """
-    body = drop_header_lines(lines).where(F.col("kind") == "train")
-    f = tx.fields(F.col("value"))
+    body = _with_once(drop_header_lines(lines).where(F.col("kind") == "train"), _fields=tx.fields(F.col("value")))
+    f = F.col("_fields")
     uid, iid = tx.parse_id(tx.field(f, 0)), tx.parse_id(tx.field(f, 1))
     return body.select("file_name", "line_no", uid.alias("user_id"), iid.alias("item_id")).where(
         (F.size(f) >= 2) & F.col("user_id").isNotNull() & F.col("item_id").isNotNull()
